@@ -1,0 +1,21 @@
+"""Join helpers: broadcast only behind a size check."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Default bound on rows of a side that may be broadcast. Dimension members and configuration
+# rows are far below it; beyond it the join is left to a shuffle join chosen by the optimizer.
+DEFAULT_MAX_BROADCAST_ROWS = 1_000_000
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_MAX_BROADCAST_ROWS) -> DataFrame:
+    """Hint a broadcast when ``df`` has at most ``max_rows`` rows.
+
+    The check runs a bounded count (``limit(max_rows + 1)``), so a large side is never fully
+    counted. Above the bound the plain DataFrame is returned and Spark picks a shuffle join
+    (adaptive execution may still convert it at run time from measured sizes).
+    """
+    n = df.limit(max_rows + 1).count()
+    return F.broadcast(df) if n <= max_rows else df
