@@ -27,6 +27,7 @@ from ledgerflow.plans import monitor as M
 from ledgerflow.plans import star as ST
 from ledgerflow.session import configure, warehouse_dir
 from ledgerflow.sources.landing import TableLanding, parse_landed
+from ledgerflow.sources.rules import rule_for
 from ledgerflow.sources.warehouse import Warehouse
 
 SOURCE_OF_TABLE = {"USERS": "users", "DEPOSIT": "deposit", "WITHDRAWAL": "withdrawal",
@@ -83,10 +84,7 @@ def clean_tables(spark: SparkSession, source_dir: str) -> dict[str, DataFrame]:
 
 
 def _rule_of(spark: SparkSession, source_dir: str, file_name: str):
-    listing = spark.createDataFrame([(file_name, 1, None)], "file_name string, byte_size long, "
-                                    "landed_at timestamp")
-    from ledgerflow.sources.rules import rules_for_files
-    return rules_for_files(listing, rules(spark, source_dir)).get(file_name)
+    return rule_for(rules(spark, source_dir), file_name)
 
 
 # --- cleaning -----------------------------------------------------------------------------

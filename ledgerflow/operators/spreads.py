@@ -50,7 +50,8 @@ def first_landings(facts: DataFrame) -> DataFrame:
             .where(F.col("_landing") == 1).drop("_landing"))
 
 
-def _usable(df: DataFrame) -> F.Column:
+def is_usable_poll(df: DataFrame) -> F.Column:
+    """Status 200, both sides non-empty, numeric element-0 prices and a non-zero ask."""
     return ((F.col("http_status") == 200) & F.col("body_ok") & (F.col("n_bids") > 0)
             & (F.col("n_asks") > 0) & F.col("bid").isNotNull() & F.col("ask").isNotNull()
             & (F.col("ask") != 0))
@@ -63,7 +64,7 @@ def spread_records(polls: DataFrame, books=DEFAULT_BOOKS, keep_time: bool = True
     """
     facts = poll_facts(polls.where(F.col("book").isin(*books)))
     polls1 = first_landings(facts)
-    recs = polls1.where(_usable(polls1)).select(
+    recs = polls1.where(is_usable_poll(polls1)).select(
         B.iso_micros("poll_ts").alias("orderbook_timestamp"), "book", "bid", "ask",
         B.spread_pct(F.col("bid"), F.col("ask")).alias("spread"), "poll_ts")
     recs = recs.where(F.col("spread").isNotNull())

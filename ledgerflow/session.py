@@ -5,9 +5,11 @@ from __future__ import annotations
 from pyspark.sql import SparkSession
 
 # Settings every job needs: UTC for all date and time logic, adaptive execution for runtime
-# re-planning (partition coalescing, skew splits, join conversion), and microsecond Parquet
-# timestamps so that min/max statistics allow row-group skipping on time filters.
+# re-planning (partition coalescing, skew splits, join conversion), microsecond Parquet
+# timestamps so that min/max statistics allow row-group skipping on time filters, and exact
+# decimal money arithmetic (a sum of two DECIMAL(38,8) keeps 8 decimals instead of rounding).
 REQUIRED_CONF = {
+    "spark.sql.decimalOperations.allowPrecisionLoss": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",

@@ -88,3 +88,10 @@ def rules_for_files(listing: DataFrame, rules: DataFrame) -> dict[str, CleaningR
     for row in matched.collect():
         out[row["file_name"]] = CleaningRule.from_row(row.asDict())
     return out
+
+
+def rule_for(rules: DataFrame, file_name: str) -> CleaningRule | None:
+    """The first rule matching ``file_name`` (trimmed, case-sensitive), or None."""
+    chosen = first_rules(rules).where(F.col("match_name") == F.lit(file_name.strip()))
+    row = chosen.first()
+    return None if row is None else CleaningRule.from_row(row.asDict())

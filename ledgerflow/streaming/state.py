@@ -1,0 +1,44 @@
+"""Custom stateful operator: emit the first row per key of a stream, once, ever.
+
+Spark's ``dropDuplicates`` keeps an arbitrary row among in-batch duplicates; here the row with
+the lowest ordering value within the key's first micro-batch is kept, and the key is remembered
+in the state store so later arrivals (in later batches) never replace or revive it. The stream
+must arrive in ordering-column order across batches (landing order, file order).
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql.streaming.state import GroupStateTimeout
+
+STATE_SCHEMA = "seen boolean"
+
+
+def _keep_first(order_column: str):
+    def keep_first(key, frames, state):
+        if state.exists:
+            for _ in frames:
+                pass
+            return
+        best = None
+        for pdf in frames:
+            if len(pdf) == 0:
+                continue
+            pick = pdf.iloc[[int(pdf[order_column].values.argmin())]]
+            if best is None or pick[order_column].iloc[0] < best[order_column].iloc[0]:
+                best = pick
+        if best is not None:
+            state.update((True,))
+            yield best
+    return keep_first
+
+
+def first_per_key(stream: DataFrame, keys: list[str], order_column: str) -> DataFrame:
+    """The first row per ``keys`` by ``order_column`` (non-null), over the whole stream.
+
+    A key's rows of one micro-batch arrive as a sequence of Arrow batches, so a hot key is
+    reduced chunk by chunk and never held in memory at once. State is one flag per key.
+    """
+    return stream.groupBy(*keys).applyInPandasWithState(
+        _keep_first(order_column), stream.schema, STATE_SCHEMA, "append",
+        GroupStateTimeout.NoTimeout)
