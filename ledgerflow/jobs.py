@@ -70,13 +70,17 @@ def ensure_clean(spark: SparkSession, source_dir: str) -> Warehouse:
 
 
 def ensure_star(spark: SparkSession, source_dir: str) -> ST.Mart:
-    """Build the star schema once for this source folder; returns the stored mart."""
+    """Build the star schema once for this source folder; returns the stored mart.
+
+    The build's row counts per table are kept and passed on as dimension sizes.
+    """
     wh = ensure_clean(spark, source_dir)
     if not wh.exists("meta", "STAR_BUILD"):
         counts = ST.star_build(wh)
         wh.replace(spark.createDataFrame(counts, "table_name string, row_count bigint"),
                    "meta", "STAR_BUILD")
-    return ST.Mart(wh)
+    sizes = {r["table_name"]: r["row_count"] for r in wh.read("meta", "STAR_BUILD").collect()}
+    return ST.Mart(wh, sizes=sizes)
 
 
 def clean_tables(spark: SparkSession, source_dir: str) -> dict[str, DataFrame]:

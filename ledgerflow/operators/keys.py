@@ -19,14 +19,14 @@ def new_members(candidates: DataFrame, dimension: DataFrame, column: str) -> Dat
 
 
 def assign_dense_ids(members: DataFrame, column: str, start: int, id_column: str = "ID",
-                     rows_per_bucket: int = ROWS_PER_ID_BUCKET) -> DataFrame:
+                     rows_per_bucket: int = ROWS_PER_ID_BUCKET, n: int | None = None) -> DataFrame:
     """Give distinct ``members`` the ids ``start + 1 .. start + n``.
 
     Members are hashed into buckets of bounded size, ranked within their bucket, and offset by
     the sizes of the buckets before them. Only the per-bucket counts (one row per bucket) meet
     in one place; the assignment is deterministic, so a recomputed task gets the same ids.
     """
-    n = members.count()
+    n = members.count() if n is None else n
     buckets = max(1, -(-n // rows_per_bucket))
     keyed = members.withColumn("_bucket", F.pmod(F.xxhash64(column), F.lit(buckets)))
     sizes = keyed.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_size"))
@@ -40,18 +40,48 @@ def assign_dense_ids(members: DataFrame, column: str, start: int, id_column: str
                     .alias(id_column), column))
 
 
+def stacked_new_members(candidates: DataFrame, existing: DataFrame, buckets: int = 16,
+                        dim: str = "DIM", value: str = "VALUE", id_column: str = "ID") -> DataFrame:
+    """New members of several dimensions at once, with ids, computed inside one plan.
+
+    ``candidates`` holds ``(dim, value)``; ``existing`` holds ``(dim, id, value)``. Each
+    dimension's unseen values get ids above its current maximum, dense and in hash-bucket then
+    value order. Only per-(dimension, bucket) sizes and per-dimension maxima meet in one place,
+    both tiny and broadcast; ranking runs per (dimension, bucket).
+    """
+    new = (candidates.select(dim, value).where(F.col(value).isNotNull()).distinct()
+           .join(existing.select(dim, value), [dim, value], "left_anti"))
+    starts = existing.groupBy(dim).agg(F.max(id_column).alias("_start"))
+    keyed = new.withColumn("_bucket", F.pmod(F.xxhash64(value), F.lit(buckets)))
+    sizes = keyed.groupBy(dim, "_bucket").agg(F.count(F.lit(1)).alias("_size"))
+    before = Window.partitionBy(dim).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.select(dim, "_bucket",
+                           F.coalesce(F.sum("_size").over(before), F.lit(0)).alias("_offset"))
+    ranked = keyed.withColumn(
+        "_rank", F.row_number().over(Window.partitionBy(dim, "_bucket").orderBy(value)))
+    with_ids = (ranked.join(F.broadcast(offsets), [dim, "_bucket"])
+                .join(F.broadcast(starts), dim, "left"))
+    new_id = F.coalesce(F.col("_start"), F.lit(0)) + F.col("_offset") + F.col("_rank")
+    return with_ids.select(dim, new_id.cast(T.LongType()).alias(id_column), value)
+
+
 def lookup_keys(df: DataFrame, dimension: DataFrame, value_column: str, dim_value_column: str,
                 key_column: str, id_column: str = "ID", on_missing: str = "error",
-                max_broadcast_rows: int = DEFAULT_MAX_BROADCAST_ROWS) -> DataFrame:
+                max_broadcast_rows: int = DEFAULT_MAX_BROADCAST_ROWS,
+                dim_rows: int | None = None) -> DataFrame:
     """Add ``key_column``: the id of ``value_column`` in ``dimension``.
 
     Row count is unchanged (members are unique). A null value gives a null key. A non-null
     value missing from the dimension fails the job (``on_missing="error"``) or gets a null key
-    (``"null"``).
+    (``"null"``). ``dim_rows``, when known, replaces the size check's count.
     """
     dim = dimension.select(F.col(id_column).alias(key_column),
                            F.col(dim_value_column).alias("_dim_value"))
-    joined = df.join(broadcast_if_small(dim, max_broadcast_rows),
+    if dim_rows is None:
+        dim = broadcast_if_small(dim, max_broadcast_rows)
+    elif dim_rows <= max_broadcast_rows:
+        dim = F.broadcast(dim)
+    joined = df.join(dim,
                      F.col(value_column) == F.col("_dim_value"), "left").drop("_dim_value")
     if on_missing == "error":
         missing = F.col(value_column).isNotNull() & F.col(key_column).isNull()

@@ -40,6 +40,37 @@ def _dates(df: DataFrame, column: str) -> list:
             .orderBy(column).collect()]
 
 
+STACKED = "VALUE_DIMENSIONS"
+STACKED_SCHEMA = T.StructType([
+    T.StructField("ID", T.LongType()), T.StructField("VALUE", T.StringType()),
+    T.StructField("FIRST_DAY", T.DateType()), T.StructField("DIM", T.StringType()),
+])
+
+
+def _stacked(wh: Warehouse, layer: str) -> DataFrame:
+    if wh.exists(layer, STACKED):
+        return wh.read(layer, STACKED)
+    return wh.spark.createDataFrame([], STACKED_SCHEMA)
+
+
+def load_increment_dimensions(wh: Warehouse, layer: str, candidates: DataFrame, day) -> None:
+    """Insert-only load of several dimensions from one increment, in a single append.
+
+    The dimensions share one table partitioned by ``DIM``; ``candidates`` holds
+    ``(DIM, VALUE)``. ``FIRST_DAY`` records the increment that added each member.
+    """
+    existing = _stacked(wh, layer)
+    added = K.stacked_new_members(candidates, existing).withColumn(
+        "FIRST_DAY", F.lit(day).cast(T.DateType()))
+    wh.append(added.select("ID", "VALUE", "FIRST_DAY", "DIM"), layer, STACKED, ["DIM"])
+
+
+def dimension_view(stacked: DataFrame, spec: ST.DimensionSpec) -> DataFrame:
+    """One dimension of the stacked table, with its own column names."""
+    return (stacked.where(F.col("DIM") == spec.table)
+            .select("ID", F.col("VALUE").alias(spec.value_column), "FIRST_DAY"))
+
+
 def currency_by_day(wh: Warehouse, layer: str = DAILY_CURRENCY_LAYER) -> DataFrame:
     """Load ``CURRENCY_DIM`` one UTC date at a time from clean deposits and withdrawals.
 
@@ -48,19 +79,18 @@ def currency_by_day(wh: Warehouse, layer: str = DAILY_CURRENCY_LAYER) -> DataFra
     clean = ST.read_clean(wh, ("DEPOSIT", "WITHDRAWAL"))
     spec = ST.DIMENSIONS_BY_TABLE["CURRENCY_DIM"]
     stacked = union_by_name(*[clean[t].select("CURRENCY", "EVENT_TIMESTAMP") for t in clean])
-    pairs = (stacked.select(F.col("CURRENCY").alias(spec.value_column),
+    pairs = (stacked.select(F.lit(spec.table).alias("DIM"), F.col("CURRENCY").alias("VALUE"),
                             F.to_date("EVENT_TIMESTAMP").alias("DAY"))
              .where(F.col("DAY").isNotNull()).distinct())
-    wh.replace(pairs, "work", "CURRENCY_DAY_PAIRS")
+    wh.replace(pairs, "work", "CURRENCY_DAY_PAIRS", ["DAY"])
     pairs = wh.read("work", "CURRENCY_DAY_PAIRS")
     done = _done(wh, layer)
     for day in _dates(pairs, "DAY"):
         if day.isoformat() in done:
             continue
-        cands = pairs.where(F.col("DAY") == F.lit(day)).select(spec.value_column)
-        ST.load_dimension(wh, spec, cands, layer, extra={"FIRST_DAY": day})
+        load_increment_dimensions(wh, layer, pairs.where(F.col("DAY") == F.lit(day)), day)
         _mark(wh, layer, day.isoformat())
-    dim = wh.read(layer, spec.table)
+    dim = dimension_view(_stacked(wh, layer), spec)
     return dim.select(F.col(spec.value_column).alias("currency_name"), F.col("ID").alias("id"),
                       F.col("FIRST_DAY").alias("first_day"))
 
@@ -68,26 +98,32 @@ def currency_by_day(wh: Warehouse, layer: str = DAILY_CURRENCY_LAYER) -> DataFra
 def fact_by_day(wh: Warehouse, layer: str = DAILY_STAR_LAYER) -> DataFrame:
     """Load the value dimensions and the fact one UTC date at a time, then rows without a time.
 
-    Returns the final fact rows.
+    Per increment: one append loads all five value dimensions, one job reads their sizes for
+    the broadcast decision, one write replaces the increment's fact partition, and the ledger
+    records it. Returns the final fact rows.
     """
     activity = ST.activity_rows(ST.read_clean(wh, ST.ACTIVITY_SOURCES))
     staged = activity.withColumn("EVENT_DATE", F.to_date("EVENT_TIMESTAMP"))
     wh.replace(staged, "work", "ACTIVITY_BY_DATE", ["EVENT_DATE"])
     staged = wh.read("work", "ACTIVITY_BY_DATE")
     done = _done(wh, layer)
-    increments = [(d.isoformat(), F.col("EVENT_DATE") == F.lit(d)) for d in
-                  _dates(staged, "EVENT_DATE")]
-    increments.append((NO_DATE, F.col("EVENT_DATE").isNull()))
-    for label, cond in increments:
+    dates = _dates(staged, "EVENT_DATE")
+    increments = [(d.isoformat(), d, F.col("EVENT_DATE") == F.lit(d)) for d in dates]
+    increments.append((NO_DATE, dates[-1] if dates else None, F.col("EVENT_DATE").isNull()))
+    for label, day, cond in increments:
         if label in done:
             continue
         rows = staged.where(cond).drop("EVENT_DATE")
-        for spec in ST.VALUE_DIMENSIONS:
-            cands = (rows.select(F.col(spec.source_column).alias(spec.value_column))
-                     .where(F.col(spec.value_column).isNotNull()).distinct())
-            ST.load_dimension(wh, spec, cands, layer)
-        dims = {spec.table: wh.read(layer, spec.table) for spec in ST.VALUE_DIMENSIONS}
-        fact = ST.build_fact(rows, dims)
+        cands = union_by_name(*[rows.select(F.lit(spec.table).alias("DIM"),
+                                            F.col(spec.source_column).alias("VALUE"))
+                                for spec in ST.VALUE_DIMENSIONS])
+        load_increment_dimensions(wh, layer, cands, day)
+        stacked = _stacked(wh, layer)
+        sizes = {r["DIM"]: r["n"] for r in
+                 stacked.groupBy("DIM").agg(F.count(F.lit(1)).alias("n")).collect()}
+        dims = {spec.table: dimension_view(stacked, spec) for spec in ST.VALUE_DIMENSIONS}
+        sizes = {spec.table: sizes.get(spec.table, 0) for spec in ST.VALUE_DIMENSIONS}
+        fact = ST.build_fact(rows, dims, sizes=sizes)
         wh.overwrite(fact, layer, ST.FACT_TABLE, ["EVENT_DATE"])
         _mark(wh, layer, label)
     return wh.read(layer, ST.FACT_TABLE).select(*ST.FACT_SCHEMA.fieldNames())

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ledgerflow.operators import keys as K
-from ledgerflow.operators.joins import broadcast_if_small
+from ledgerflow.operators.joins import DEFAULT_MAX_BROADCAST_ROWS, broadcast_if_small
 from ledgerflow.operators.sets import union_by_name
 from ledgerflow.sources.warehouse import Warehouse
 
@@ -95,30 +95,37 @@ def candidates(spec: DimensionSpec, clean: dict[str, DataFrame]) -> DataFrame |
 
 
 def load_dimension(wh: Warehouse, spec: DimensionSpec, cands: DataFrame | None,
-                   layer: str = MART, extra: dict | None = None) -> int:
-    """Append the candidates the dimension lacks; returns how many were added.
+                   layer: str = MART, extra: dict | None = None) -> int | None:
+    """Append the candidates the dimension lacks; returns the dimension's new row count.
 
+    Surrogate dimensions read the current maximum id and the number of new members in one
+    job (two scalar subqueries), then rank and append the new members in a second job.
     ``extra`` adds constant columns to the appended rows (such as the load date).
     """
     schema = spec.schema()
     for name, value in (extra or {}).items():
         schema = schema.add(name, T.DateType() if hasattr(value, "isoformat") else T.StringType())
-    existing = wh.read_or_empty(layer, spec.table, schema)
+    exists = wh.exists(layer, spec.table)
+    existing = wh.read(layer, spec.table) if exists else wh.spark.createDataFrame([], schema)
     if cands is None:
-        if not wh.exists(layer, spec.table):
+        if not exists:
             wh.append(existing, layer, spec.table)
-        return 0
+        return None
     added = K.new_members(cands, existing, spec.value_column)
+    size = None
     if spec.surrogate:
-        start = existing.agg(F.max("ID")).first()[0] or 0
-        added = K.assign_dense_ids(added, spec.value_column, int(start))
+        stats = wh.spark.range(1).select(
+            existing.select(F.max("ID")).scalar().alias("start"),
+            added.select(F.count(F.lit(1))).scalar().alias("n")).first()
+        start, n = int(stats["start"] or 0), int(stats["n"])
+        if n == 0 and exists:
+            return start
+        added = K.assign_dense_ids(added, spec.value_column, start, n=n)
+        size = start + n
     for name, value in (extra or {}).items():
         added = added.withColumn(name, F.lit(value))
-    added = added.select(*schema.fieldNames())
-    n = added.count()
-    if n or not wh.exists(layer, spec.table):
-        wh.append(added, layer, spec.table)
-    return n
+    wh.append(added.select(*schema.fieldNames()), layer, spec.table)
+    return size
 
 
 def activity_rows(clean: dict[str, DataFrame]) -> DataFrame:
@@ -132,12 +139,17 @@ def activity_rows(clean: dict[str, DataFrame]) -> DataFrame:
 
 
 def build_fact(activity: DataFrame, dims: dict[str, DataFrame],
-               on_missing: str = "error") -> DataFrame:
-    """Fact rows: attributes swapped for dimension ids, ``EVENT_DATE`` = UTC date of the time."""
+               on_missing: str = "error", sizes: dict[str, int] | None = None) -> DataFrame:
+    """Fact rows: attributes swapped for dimension ids, ``EVENT_DATE`` = UTC date of the time.
+
+    ``sizes`` (rows per dimension, when known) spares a counting job per dimension for the
+    broadcast decision.
+    """
     df = activity
     for spec in VALUE_DIMENSIONS:
         df = K.lookup_keys(df, dims[spec.table], spec.source_column, spec.value_column,
-                           spec.key_column, on_missing=on_missing)
+                           spec.key_column, on_missing=on_missing,
+                           dim_rows=(sizes or {}).get(spec.table))
     return df.select(
         "EVENT_TIMESTAMP", "USER_ID", "AMOUNT", "EVENT_NAME_ID", "CURRENCY_ID", "TX_STATUS_ID",
         "INTERFACE_ID", "LOGIN_TYPE_ID", F.to_date("EVENT_TIMESTAMP").alias("EVENT_DATE"))
@@ -164,19 +176,21 @@ def read_dims(wh: Warehouse, layer: str = MART) -> dict[str, DataFrame]:
 
 
 def load_dimensions(wh: Warehouse, clean: dict[str, DataFrame], layer: str = MART,
-                    export: bool = True) -> None:
-    """Load all six dimensions from the clean tables, exporting each."""
+                    export: bool = True) -> dict[str, int | None]:
+    """Load all six dimensions from the clean tables, exporting each; returns known sizes."""
+    sizes = {}
     for spec in ALL_DIMENSIONS:
-        load_dimension(wh, spec, candidates(spec, clean), layer)
+        sizes[spec.table] = load_dimension(wh, spec, candidates(spec, clean), layer)
         if export:
             wh.export_csv(wh.read(layer, spec.table), spec.table)
+    return sizes
 
 
 def star_build(wh: Warehouse, fact_mode: str = "overwrite", export: bool = True) -> list[tuple[str, int]]:
     """Build the six dimensions, then the fact; returns rows per mart table."""
     clean = read_clean(wh)
-    load_dimensions(wh, clean, MART, export)
-    fact = build_fact(activity_rows(clean), read_dims(wh))
+    sizes = load_dimensions(wh, clean, MART, export)
+    fact = build_fact(activity_rows(clean), read_dims(wh), sizes=sizes)
     write_fact(wh, fact, fact_mode)
     if export:
         wh.export_csv(wh.read(MART, FACT_TABLE), FACT_TABLE)
@@ -184,11 +198,15 @@ def star_build(wh: Warehouse, fact_mode: str = "overwrite", export: bool = True)
 
 
 class Mart:
-    """Read access to the stored mart, with the fact's attribute names resolved."""
+    """Read access to the stored mart, with the fact's attribute names resolved.
+
+    ``sizes`` gives rows per dimension (as recorded by the build) for broadcast decisions.
+    """
 
-    def __init__(self, wh: Warehouse, layer: str = MART):
+    def __init__(self, wh: Warehouse, layer: str = MART, sizes: dict[str, int] | None = None):
         self.wh = wh
         self.layer = layer
+        self.sizes = dict(sizes or {})
 
     @property
     def fact(self) -> DataFrame:
@@ -207,6 +225,10 @@ class Mart:
         for spec in VALUE_DIMENSIONS:
             dim = self.dim(spec.table).select(F.col("ID").alias("_id"),
                                               F.col(spec.value_column))
-            df = (df.join(broadcast_if_small(dim), F.col(spec.key_column) == F.col("_id"), "left")
-                  .drop("_id"))
+            known = self.sizes.get(spec.table)
+            if known is not None and known <= DEFAULT_MAX_BROADCAST_ROWS:
+                dim = F.broadcast(dim)
+            elif known is None:
+                dim = broadcast_if_small(dim)
+            df = df.join(dim, F.col(spec.key_column) == F.col("_id"), "left").drop("_id")
         return df
