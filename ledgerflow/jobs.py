@@ -57,15 +57,27 @@ def rules(spark: SparkSession, source_dir: str) -> DataFrame:
     return source_table(spark, source_dir, "load_rules")
 
 
+# Loads already confirmed in this application: (application id, warehouse root) -> result.
+_CLEANED: dict[tuple[str, str], Warehouse] = {}
+_MARTS: dict[tuple[str, str], ST.Mart] = {}
+
+
+def _key(spark: SparkSession, wh: Warehouse) -> tuple[str, str]:
+    return spark.sparkContext.applicationId, wh.root
+
+
 def ensure_clean(spark: SparkSession, source_dir: str) -> Warehouse:
     """Run the cleaning load once for this source folder; returns its warehouse."""
     wh = workspace(spark, source_dir)
+    if _key(spark, wh) in _CLEANED:
+        return _CLEANED[_key(spark, wh)]
     if not wh.exists("meta", "ETL_RUN"):
         run_id = uuid.uuid4().hex
         outcome = E.run_etl(spark, landing(spark, source_dir), rules(spark, source_dir), wh,
                             run_id=run_id)
         wh.replace(outcome, "audit", "ETL_OUTCOME")
         wh.replace(spark.createDataFrame([(run_id,)], "run_id string"), "meta", "ETL_RUN")
+    _CLEANED[_key(spark, wh)] = wh
     return wh
 
 
@@ -75,12 +87,15 @@ def ensure_star(spark: SparkSession, source_dir: str) -> ST.Mart:
     The build's row counts per table are kept and passed on as dimension sizes.
     """
     wh = ensure_clean(spark, source_dir)
+    if _key(spark, wh) in _MARTS:
+        return _MARTS[_key(spark, wh)]
     if not wh.exists("meta", "STAR_BUILD"):
         counts = ST.star_build(wh)
         wh.replace(spark.createDataFrame(counts, "table_name string, row_count bigint"),
                    "meta", "STAR_BUILD")
     sizes = {r["table_name"]: r["row_count"] for r in wh.read("meta", "STAR_BUILD").collect()}
-    return ST.Mart(wh, sizes=sizes)
+    mart = _MARTS[_key(spark, wh)] = ST.Mart(wh, sizes=sizes)
+    return mart
 
 
 def clean_tables(spark: SparkSession, source_dir: str) -> dict[str, DataFrame]:

@@ -207,13 +207,19 @@ class Mart:
         self.wh = wh
         self.layer = layer
         self.sizes = dict(sizes or {})
+        self._tables: dict[str, DataFrame] = {}
+
+    def _table(self, name: str) -> DataFrame:
+        if name not in self._tables:
+            self._tables[name] = self.wh.read(self.layer, name)
+        return self._tables[name]
 
     @property
     def fact(self) -> DataFrame:
-        return self.wh.read(self.layer, FACT_TABLE)
+        return self._table(FACT_TABLE)
 
     def dim(self, table: str) -> DataFrame:
-        return self.wh.read(self.layer, table)
+        return self._table(table)
 
     @property
     def users(self) -> DataFrame:
