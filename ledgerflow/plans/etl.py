@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import datetime as _dt
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -197,31 +198,37 @@ def clean_file(wh: Warehouse, rows: DataFrame, rule: CleaningRule, keep_steps: b
 
 
 def run_etl(spark: SparkSession, landing, rules: DataFrame, wh: Warehouse,
-            keep_steps: bool = False, run_id: str | None = None) -> DataFrame:
+            keep_steps: bool = False, run_id: str | None = None,
+            parallel_files: int = 4) -> DataFrame:
     """Clean every landed file under its rule and report each file's outcome.
 
     Output: ``file_name, table_name, status, clean_rows`` with status ``cleaned``, ``empty`` or
-    ``unmatched``. Audit rows for the run are appended to ``audit/STEP_AUDIT`` in one append.
+    ``unmatched``. Files are independent, so up to ``parallel_files`` are cleaned at once (their
+    Spark jobs run concurrently). Audit rows for the run are appended to ``audit/STEP_AUDIT``
+    in one append.
     """
     run_id = run_id or uuid.uuid4().hex
     run_at = _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None)
     listing = landing.listing()
     files = listing.select("file_name", "byte_size").orderBy("file_name").collect()
     matched = rules_for_files(listing, rules)
-    outcomes, audit = [], []
-    for f in files:
+
+    def process(f) -> tuple[tuple, list]:
         name, size = f["file_name"], f["byte_size"]
         rule = matched.get(name)
         if rule is None:
-            outcomes.append((name, None, "unmatched", None))
-            continue
+            return (name, None, "unmatched", None), []
         if not size or not landing.has_rows(name) or landing.rows(name).isEmpty():
-            outcomes.append((name, rule.table_name, "empty", None))
-            continue
+            return (name, rule.table_name, "empty", None), []
         counts = clean_file(wh, landing.rows(name), rule, keep_steps)
-        for step_no, (step, n) in enumerate(counts, start=1):
-            audit.append((run_id, run_at, rule.table_name, step_no, step, "ok", None, n))
-        outcomes.append((name, rule.table_name, "cleaned", counts[-1][1]))
+        audit = [(run_id, run_at, rule.table_name, step_no, step, "ok", None, n)
+                 for step_no, (step, n) in enumerate(counts, start=1)]
+        return (name, rule.table_name, "cleaned", counts[-1][1]), audit
+
+    with ThreadPoolExecutor(max_workers=max(1, parallel_files)) as pool:
+        results = list(pool.map(process, files))
+    outcomes = [o for o, _ in results]
+    audit = [row for _, rows in results for row in rows]
     if audit:
         wh.append(spark.createDataFrame(audit, AUDIT_SCHEMA), "audit", "STEP_AUDIT")
     return spark.createDataFrame(outcomes, OUTCOME_SCHEMA)

@@ -8,7 +8,9 @@ check) and is written partitioned by ``EVENT_DATE``.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -176,14 +178,27 @@ def read_dims(wh: Warehouse, layer: str = MART) -> dict[str, DataFrame]:
 
 
 def load_dimensions(wh: Warehouse, clean: dict[str, DataFrame], layer: str = MART,
-                    export: bool = True) -> dict[str, int | None]:
-    """Load all six dimensions from the clean tables, exporting each; returns known sizes."""
-    sizes = {}
-    for spec in ALL_DIMENSIONS:
-        sizes[spec.table] = load_dimension(wh, spec, candidates(spec, clean), layer)
+                    export: bool = True, parallel: int = 6) -> dict[str, int | None]:
+    """Load all six dimensions from the clean tables, exporting each; returns known sizes.
+
+    The dimensions are independent tables, so their loads run as concurrent Spark jobs.
+    """
+    def load(spec: DimensionSpec):
+        size = load_dimension(wh, spec, candidates(spec, clean), layer)
         if export:
             wh.export_csv(wh.read(layer, spec.table), spec.table)
-    return sizes
+        return spec.table, size
+
+    with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
+        return dict(pool.map(load, ALL_DIMENSIONS))
+
+
+def table_counts(wh: Warehouse, tables=MART_TABLES, layer: str = MART) -> list[tuple[str, int]]:
+    """Rows per table, counted in one job."""
+    counts = [wh.read(layer, t).agg(F.lit(t).alias("table_name"),
+                                   F.count(F.lit(1)).alias("row_count")) for t in tables]
+    found = {r["table_name"]: r["row_count"] for r in reduce(DataFrame.unionByName, counts).collect()}
+    return [(t, int(found[t])) for t in tables]
 
 
 def star_build(wh: Warehouse, fact_mode: str = "overwrite", export: bool = True) -> list[tuple[str, int]]:
@@ -194,7 +209,7 @@ def star_build(wh: Warehouse, fact_mode: str = "overwrite", export: bool = True)
     write_fact(wh, fact, fact_mode)
     if export:
         wh.export_csv(wh.read(MART, FACT_TABLE), FACT_TABLE)
-    return [(t, wh.read(MART, t).count()) for t in MART_TABLES]
+    return table_counts(wh)
 
 
 class Mart:
