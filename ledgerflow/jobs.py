@@ -19,7 +19,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ledgerflow import __version__
+from ledgerflow.functions import book as B
 from ledgerflow.operators import activity as A
+from ledgerflow.operators import cleaning as C
+from ledgerflow.operators import sets as U
 from ledgerflow.operators import spreads as S
 from ledgerflow.plans import etl as E
 from ledgerflow.plans import increments as I
@@ -529,3 +532,119 @@ def parsed_rows(spark: SparkSession, source_dir: str, table: str) -> DataFrame:
     """A landed row table with its cells typed (missing tokens to null, amounts, times)."""
     configure(spark)
     return parse_landed(source_table(spark, source_dir, table))
+
+
+# --- building blocks, each run on its own over a whole landed table -------------------------
+#
+# The loads above chain these steps; run alone they show what one step does to the landed rows
+# (to check a rule change, or to inspect a delivery before it is loaded).
+
+def typed_deposit_rows(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Landed deposit rows typed by column name: the scan every deposit load starts from."""
+    return parsed_rows(spark, source_dir, "deposit_rows")
+
+
+def first_deposit_rows(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The first landed deposit row per id in file order; rows without an id form one group."""
+    return C.dedup_keep_first(typed_deposit_rows(spark, source_dir), "id")
+
+
+def deposit_rows_amount_filled(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Landed deposit rows with a missing amount set to 0."""
+    return C.fill_null(typed_deposit_rows(spark, source_dir), "amount", 0)
+
+
+def complete_nonnegative_deposit_rows(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Landed deposit rows with an amount of at least 0 and no missing cell."""
+    return C.drop_negatives(typed_deposit_rows(spark, source_dir), "amount")
+
+
+def login_type_rows(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Landed event rows whose event name is one of the login types, compared exactly."""
+    return C.allowlist_filter(parsed_rows(spark, source_dir, "event_rows"), "event_name",
+                              C.LOGIN_TYPES)
+
+
+def _rule_or_fail(spark: SparkSession, source_dir: str, file_name: str):
+    rule = _rule_of(spark, source_dir, file_name)
+    if rule is None:
+        raise ValueError(f"no cleaning rule matches landed file {file_name!r}")
+    return rule
+
+
+def renamed_event_rows(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Landed event rows with columns renamed by the event file's cleaning rule."""
+    rule = _rule_or_fail(spark, source_dir, "event.csv")
+    return C.rename_columns(parsed_rows(spark, source_dir, "event_rows"), rule.renames)
+
+
+def stamped_deposit_rows(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Landed deposit rows with ``event_name`` set to the deposit file rule's event name."""
+    rule = _rule_or_fail(spark, source_dir, "deposit.csv")
+    return C.constant_column(typed_deposit_rows(spark, source_dir), "event_name", rule.event_name)
+
+
+def uppercased_deposit_rows(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Landed deposit rows with upper-case column names, as clean tables are stored."""
+    return C.uppercase_columns(typed_deposit_rows(spark, source_dir))
+
+
+def deposit_currency_members(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Distinct currency cells of the landed deposit rows, a missing one included."""
+    return typed_deposit_rows(spark, source_dir).select("currency").distinct()
+
+
+def landed_activity_rows(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Landed deposit, withdrawal and event rows stacked by column name, duplicates kept."""
+    return U.union_by_name(*[parsed_rows(spark, source_dir, t)
+                             for t in ("deposit_rows", "withdrawal_rows", "event_rows")])
+
+
+def transfer_currency_members(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Distinct union of the currency cells of landed deposits and withdrawals."""
+    return U.union_distinct(*[parsed_rows(spark, source_dir, t).select("currency")
+                              for t in ("deposit_rows", "withdrawal_rows")])
+
+
+def poll_quotes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every landed poll with its best bid and ask (element 0 of each side) and the spread.
+
+    Prices are null unless the body has both sides as lists; the spread is null for a zero ask.
+    Nothing is dropped or deduplicated, so failed polls and re-landings stay visible.
+    """
+    facts = S.poll_facts(_polls(spark, source_dir))
+    bid = F.when(F.col("body_ok"), F.col("bid"))
+    ask = F.when(F.col("body_ok"), F.col("ask"))
+    return facts.select("book", "poll_ts", "landed_at", "http_status", bid.alias("bid"),
+                        ask.alias("ask"), B.spread_pct(bid, ask).alias("spread"))
+
+
+def named_activity(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The fact joined back to its five dimensions: each activity row with its names."""
+    return ensure_star(spark, source_dir).activity().select(
+        "EVENT_TIMESTAMP", "USER_ID", "AMOUNT", "CURRENCY_NAME", "TX_STATUS", "INTERFACE",
+        "LOGIN_TYPE", "EVENT_NAME", "EVENT_DATE")
+
+
+def staged_deposit_rows(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The raw deposit table the cleaning load staged (typed landed rows, replaced each run)."""
+    wh = ensure_clean(spark, source_dir)
+    rule = _rule_or_fail(spark, source_dir, "deposit.csv")
+    return wh.read("raw", rule.staging_table_name)
+
+
+def deposit_step_snapshots(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rows in each stored step output of the deposit file's cleaning, in step order.
+
+    The file is cleaned with every step's output kept as its own table, in a fresh folder of
+    the workspace, so the load's own tables are untouched.
+    """
+    rule = _rule_or_fail(spark, source_dir, "deposit.csv")
+    wh = Warehouse(spark, _fresh_output(spark, source_dir, "deposit_steps"))
+    E.clean_file(wh, landing(spark, source_dir).rows("deposit.csv"), rule, keep_steps=True)
+    tables = [f"C_{rule.table_name}_{E.SNAPSHOT_SUFFIX[s]}" for s in E.executed_steps(rule)]
+    tables.append(rule.clean_table_name)
+    counted = [wh.read("clean", t).agg(F.lit(i).alias("step_no"), F.lit(t).alias("table_name"),
+                                       F.count(F.lit(1)).alias("row_count"))
+               for i, t in enumerate(tables, start=1)]
+    return U.union_by_name(*counted)

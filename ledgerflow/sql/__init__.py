@@ -135,6 +135,7 @@ SAME_AS = {
     "spread_stream": "spread_records",
     "spread_alert_stream": "spread_alerts",
     "spread_10min_stream": "spread_10min_batches",
+    "staged_deposit_rows": "typed_deposit_rows",
 }
 
 _PROFILE_COLUMNS = {

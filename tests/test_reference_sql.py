@@ -22,6 +22,11 @@ BATCH_JOBS = [
     "daily_currency_flows", "user_net_flow", "running_balance", "user_activity_summary",
     "login_type_daily", "withdrawals_by_interface", "tx_status_breakdown", "top_depositors",
     "weekly_retention_cohorts", "dormant_users", "quick_withdrawals", "first_deposit_lag",
+    "typed_deposit_rows", "first_deposit_rows", "deposit_rows_amount_filled",
+    "complete_nonnegative_deposit_rows", "login_type_rows", "stamped_deposit_rows",
+    "uppercased_deposit_rows", "deposit_currency_members", "landed_activity_rows",
+    "transfer_currency_members", "poll_quotes", "named_activity",
+    "staged_deposit_rows", "deposit_step_snapshots",
 ]
 
 
