@@ -33,7 +33,7 @@ def _zero() -> F.Column:
 
 
 def _of(mart, *event_names: str) -> DataFrame:
-    return mart.activity().where(F.col("EVENT_NAME").isin(*event_names))
+    return mart.activity(event_names)
 
 
 # --- the eight questions ------------------------------------------------------------------
@@ -349,10 +349,15 @@ def quick_withdrawals(mart, window_hours: float = 24.0, bucket_seconds: int = 36
     totals = cumulative(timeline, keys, "_t", sums={"_cn": F.col("_n"), "_cs": F.col("_amt")},
                         maxes={"_cm": F.col("_dep_ts")}, bucket_seconds=bucket_seconds)
     w_key = [*keys, "_wts", "_wamt"]
-    hi = totals.where(F.col("_role") == "hi").select(*w_key, "_copies", "_cn", "_cs", "_cm")
-    lo = totals.where(F.col("_role") == "lo").select(
-        *w_key, F.col("_cn").alias("_lo_n"), F.col("_cs").alias("_lo_s"))
-    matched = (hi.join(lo, w_key)
+    hi, lo = F.col("_role") == "hi", F.col("_role") == "lo"
+    # Each withdrawal has exactly one probe of each role; one aggregation pairs them.
+    paired = totals.where(hi | lo).groupBy(*w_key).agg(
+        F.max(F.when(hi, F.col("_copies"))).alias("_copies"),
+        F.max(F.when(hi, F.col("_cn"))).alias("_cn"), F.max(F.when(hi, F.col("_cs"))).alias("_cs"),
+        F.max(F.when(hi, F.col("_cm"))).alias("_cm"),
+        F.max(F.when(lo, F.col("_cn"))).alias("_lo_n"),
+        F.max(F.when(lo, F.col("_cs"))).alias("_lo_s"))
+    matched = (paired
                .withColumn("n_deposits", (F.col("_cn") - F.col("_lo_n")).cast(T.LongType()))
                .where(F.col("n_deposits") > 0)
                .withColumn("_copy", F.explode(F.array_repeat(F.lit(1), F.col("_copies").cast("int")))))

@@ -240,16 +240,26 @@ class Mart:
     def users(self) -> DataFrame:
         return self.dim("USERS_DIM")
 
-    def activity(self) -> DataFrame:
-        """Fact rows with ``EVENT_NAME, CURRENCY_NAME, TX_STATUS, INTERFACE, LOGIN_TYPE``."""
+    def activity(self, event_names=None) -> DataFrame:
+        """Fact rows with ``EVENT_NAME, CURRENCY_NAME, TX_STATUS, INTERFACE, LOGIN_TYPE``.
+
+        ``event_names`` keeps only those kinds of activity: the event-name dimension is filtered
+        at its scan and inner-joined. Each dimension is declared unique on its id
+        (``dropDuplicates``), so the optimizer removes the join of any dimension whose name
+        column the query never reads.
+        """
         df = self.fact
         for spec in VALUE_DIMENSIONS:
-            dim = self.dim(spec.table).select(F.col("ID").alias("_id"),
-                                              F.col(spec.value_column))
+            dim = self.dim(spec.table).select(F.col("ID").alias("_id"), F.col(spec.value_column))
+            how = "left"
+            if event_names is not None and spec.table == "EVENT_NAME_DIM":
+                dim = dim.where(F.col(spec.value_column).isin(*event_names))
+                how = "inner"
+            dim = dim.dropDuplicates(["_id"])
             known = self.sizes.get(spec.table)
             if known is not None and known <= DEFAULT_MAX_BROADCAST_ROWS:
                 dim = F.broadcast(dim)
             elif known is None:
                 dim = broadcast_if_small(dim)
-            df = df.join(dim, F.col(spec.key_column) == F.col("_id"), "left").drop("_id")
+            df = df.join(dim, F.col(spec.key_column) == F.col("_id"), how).drop("_id")
         return df

@@ -25,8 +25,10 @@ class RowsMart:
         self._activity = df.withColumn("EVENT_DATE", F.to_date("EVENT_TIMESTAMP"))
         self.users = spark.createDataFrame([(u,) for u in users], "USER_ID string")
 
-    def activity(self):
-        return self._activity
+    def activity(self, event_names=None):
+        if event_names is None:
+            return self._activity
+        return self._activity.where(F.col("EVENT_NAME").isin(*event_names))
 
     @property
     def fact(self):
