@@ -35,6 +35,9 @@ class RowsMart:
         return self._activity
 
 
+# Users, amounts and times below are made up for these tests.
+
+
 def _t(s: str) -> dt.datetime:
     return dt.datetime.fromisoformat(s)
 

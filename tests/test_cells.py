@@ -11,6 +11,9 @@ from ledgerflow.functions import cells
 from ledgerflow.sources.landing import parse_landed
 
 
+# Cell values below, malformed ones included, are made up for these tests.
+
+
 def _one(spark, values, expr):
     df = spark.createDataFrame([(v,) for v in values], "s string")
     return [r[0] for r in df.select(expr(F.col("s"))).collect()]

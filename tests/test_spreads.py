@@ -12,6 +12,9 @@ from ledgerflow.plans import monitor as M
 POLL_SCHEMA = "poll_ts timestamp, book string, http_status int, body string, landed_at timestamp"
 
 
+# Order-book bodies and polls here are made up for these tests, broken ones on purpose.
+
+
 def _body(bids, asks) -> str:
     side = lambda prices: [{"book": "btc_mxn", "price": p, "amount": "1"} for p in prices]
     return json.dumps({"success": True, "payload": {"bids": side(bids), "asks": side(asks)}})

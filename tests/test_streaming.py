@@ -20,6 +20,9 @@ DEPOSIT_RULE = CleaningRule(2, "deposit.csv", "DEPOSIT", "RAW_DEPOSIT", "id",
                             "deposit")
 
 
+# Polls and landed rows here are made up for these tests.
+
+
 def _poll(sec, bid, landed_after, book="btc_mxn"):
     ts = dt.datetime(2024, 3, 1) + dt.timedelta(seconds=sec)
     body = json.dumps({"payload": {"bids": [{"price": bid}], "asks": [{"price": "100"}]}})
