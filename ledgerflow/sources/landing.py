@@ -89,12 +89,14 @@ class CsvLanding:
     def rows(self, file_name: str) -> DataFrame:
         """Every cell as text; ``src_line`` increases with file order.
 
+        Quoted cells follow RFC 4180: a doubled quote inside quotes is one quote character.
+
         One file is read per call. Its splits are planned in offset order and ids are taken on
         the scan, before any shuffle, so ``monotonically_increasing_id`` follows file order
         (unique, increasing, not dense).
         """
         df = (self.spark.read.option("header", True).option("inferSchema", False)
-              .option("mode", "PERMISSIVE").option("nullValue", None)
+              .option("escape", '"').option("mode", "PERMISSIVE").option("nullValue", None)
               .csv(f"{self.folder}/{file_name}"))
         return df.select(F.monotonically_increasing_id().alias(ORDER_COLUMN), *df.columns)
 

@@ -77,3 +77,40 @@ def test_mart_exports_have_headers_and_no_index(spark, scratch, data_root):
         spark.conf.unset("ledgerflow.warehouse.dir")
     assert export["CURRENCY_DIM"][1] == "ID,CURRENCY_NAME"
     assert export["USER_ACTIVITIES_FACT"][1].startswith("EVENT_TIMESTAMP,USER_ID,AMOUNT")
+
+
+def test_quoted_cells_keep_commas_and_doubled_quotes(spark, scratch):
+    folder = f"{scratch}/quoted"
+    os.makedirs(folder)
+    with open(f"{folder}/deposit.csv", "w") as fh:
+        fh.write('id,currency\n1,"a ""b"", c"\n2, mxn\n')
+    got = [tuple(r) for r in CsvLanding(spark, folder).rows("deposit.csv")
+           .orderBy("src_line").select("id", "currency").collect()]
+    assert got == [("1", 'a "b", c'), ("2", " mxn")]
+
+
+def test_csv_files_clean_like_captured_rows(spark, scratch, data_root):
+    import pandas as pd
+    import pyarrow.parquet as pq
+    from ledgerflow import jobs
+    from ledgerflow.plans import star as ST
+    from ledgerflow.sources.landing import DEFAULT_ROW_TABLES
+    from ledgerflow.sources.warehouse import Warehouse
+    from helpers import assert_same_rows
+
+    source = f"{data_root}/odd"
+    folder = f"{scratch}/csv_landing"
+    os.makedirs(folder)
+    for file_name, table in DEFAULT_ROW_TABLES.items():
+        frame = pq.read_table(f"{source}/{table}.parquet").to_pandas(types_mapper=pd.ArrowDtype)
+        frame = frame.sort_values("src_line").drop(columns=["src_line"])
+        frame.to_csv(f"{folder}/{file_name}", index=False)
+    wh = Warehouse(spark, f"{scratch}/csv_wh")
+    E.run_etl(spark, CsvLanding(spark, folder), jobs.rules(spark, source), wh)
+    from_csv = ST.read_clean(wh)
+    from_tables = jobs.clean_tables(spark, source)
+    assert sorted(from_csv) == sorted(from_tables)
+    for table, df in from_tables.items():
+        assert from_csv[table].columns == df.columns
+        assert_same_rows([tuple(r) for r in from_csv[table].collect()],
+                         [tuple(r) for r in df.collect()], table)
