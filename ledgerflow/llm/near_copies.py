@@ -6,8 +6,8 @@ coordinate, ranks the places; a coordinate is the smallest rank. So a shingle's
 one table. Documents that agree in a band of coordinates are candidates, and links are confirmed on
 full sets.
 
-Candidates don't need all pairs of a band's bucket: first each member is checked against the
-bucket's smallest document. Where that leaves a bucket in several components, the members
+Candidates don't need all pairs of a band's bucket: first each member is checked against one
+document of the bucket. Where that leaves a bucket in several components, the members
 outside its largest one are checked against the members of the others, so no link between
 components is missed and a large group of copies costs one check per copy.
 """
@@ -26,7 +26,7 @@ from ledgerflow.llm.components import components
 from ledgerflow.llm.words import mix, shingle_hashes, word_hashes
 
 SHINGLE = 5
-BANDS, ROWS = 32, 6  # a pair with similarity 0.85 shares no band once in four million times
+BANDS, ROWS = 20, 4  # a pair with similarity 0.85 shares no band once in two million times
 _CIRCLE = 1 << 20
 
 _ranks: list[np.ndarray] = []  # the second permutation, cut into all its slices
@@ -98,16 +98,17 @@ def _full_sets(docs: DataFrame) -> DataFrame:
     return texts_of(docs).mapInArrow(collect, f"doc_id {kind}, shingles array<long>")
 
 
-def _confirmed(docs: DataFrame, pairs: DataFrame, percent: int) -> DataFrame:
-    """The pairs ``a``, ``b`` whose full sets reach the similarity."""
-    pairs = stored(pairs, "pairs")
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    sets = stored(_full_sets(docs.select("doc_id", "text").join(wanted, "doc_id", "left_semi")), "sets")
-    side = lambda name: sets.select(F.col("doc_id").alias(name), F.col("shingles").alias(f"set_{name}"))
-    shared = F.size(F.array_intersect("set_a", "set_b")).cast("long")
-    union = F.size("set_a") + F.size("set_b") - shared
-    return (pairs.join(side("a"), "a").join(side("b"), "b").where(100 * shared >= percent * union)
-            .select("a", "b"))
+def _sets_of(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """Full shingle sets of the documents in ``ids`` (column ``member``)."""
+    wanted = docs.select("doc_id", "text").join(ids.select(F.col("member").alias("doc_id")).distinct(),
+                                                "doc_id", "left_semi")
+    return stored(_full_sets(wanted).withColumnRenamed("doc_id", "member"), "sets")
+
+
+def _similar(percent: int) -> str:
+    """Condition that the sets ``shingles`` and ``shingles_a`` overlap enough."""
+    shared = "size(array_intersect(shingles, shingles_a))"
+    return f"100L * {shared} >= {int(percent)}L * (size(shingles) + size(shingles_a) - {shared})"
 
 
 def near_copies(docs: DataFrame, percent: int = 85) -> DataFrame:
@@ -123,35 +124,37 @@ def near_copies(docs: DataFrame, percent: int = 85) -> DataFrame:
     classes = stored(signed.where("n_shingles > 0").groupBy("digest").agg(
         F.min("doc_id").alias("member"), F.first("n_shingles").alias("size"),
         F.min_by("bands", "doc_id").alias("bands")), "classes")
-    members = classes.select("member", "size", F.posexplode("bands").alias("band", "key"))
-    buckets = members.groupBy("band", "key").agg(
-        F.min("member").alias("hub"), F.min_by("size", "member").alias("hub_size"),
-        F.count("*").alias("n")).where("n > 1")
-    members = stored(members.join(buckets, ["band", "key"]), "buckets")
-
-    alike = lambda x, y: 100 * F.least(x, y) >= percent * F.greatest(x, y)
-    first = members.where("member <> hub").where(alike(F.col("size"), F.col("hub_size")))
-    links = stored(_confirmed(docs, first.select(F.col("member").alias("a"), F.col("hub").alias("b"))
-                              .distinct(), percent), "links")
-
-    group = components(links)
-    placed = members.join(group.withColumnRenamed("node", "member"), "member", "left").withColumn(
-        "component", F.coalesce("component", "member"))
-    parts = placed.groupBy("band", "key", "component").agg(F.count("*").alias("n"))
-    main = parts.groupBy("band", "key").agg(
-        F.max_by("component", F.struct("n", "component")).alias("main"), F.count("*").alias("parts")
+    members = classes.select("member", F.explode("bands").alias("key"))
+    # Each bucket draws its own hub, so a group of copies is checked against several of them.
+    hubs = members.groupBy("key").agg(
+        F.min(F.struct(F.xxhash64("member", "key"), "member")).alias("hub"), F.count("*").alias("n")
+    ).where("n > 1").select("key", "hub.member").withColumnRenamed("member", "hub")
+    members = stored(members.join(hubs, "key"), "buckets")
+    pairs = stored(members.where("member <> hub").select("member", "hub").distinct(), "pairs")
+    sets = _sets_of(docs, pairs.select(F.explode(F.array("member", "hub")).alias("member")))
+    links = stored(pairs.join(sets, "member").join(
+        sets.select(F.col("member").alias("hub"), F.col("shingles").alias("shingles_a")), "hub"
+    ).where(_similar(percent)).select(F.col("member").alias("a"), F.col("hub").alias("b")), "links")
+
+    # A bucket that still holds several components: check members outside its main one.
+    placed = members.join(components(links).withColumnRenamed("node", "member"), "member", "left").select(
+        "key", "member", F.coalesce("component", "member").alias("component"))
+    parts = placed.groupBy("key", "component").agg(F.count("*").alias("n"))
+    main = parts.groupBy("key").agg(
+        F.max(F.struct("n", "component"))["component"].alias("main"), F.count("*").alias("parts")
     ).where("parts > 1").drop("parts")
-    placed = stored(placed.select("band", "key", "member", "size", "hub", "component")
-                    .join(main, ["band", "key"]), "placed")
+    placed = stored(placed.join(main, "key").join(classes.select("member", "size", "bands"), "member"), "placed")
+    placed = placed.join(_sets_of(docs, placed), "member")
     left = placed.where("component <> main").select(
-        "band", "key", F.col("member").alias("a"), F.col("size").alias("size_a"),
-        F.col("component").alias("component_a"), "main")
-    rest = left.join(placed.drop("main"), ["band", "key"]).where(
-        # Of two members outside the main component, the larger one asks.
-        (F.col("component") != F.col("component_a")) & (F.col("hub") != F.col("a")) & (F.col("hub") != F.col("member"))
-        & ((F.col("component") == F.col("main")) | (F.col("member") < F.col("a")))
-        & alike(F.col("size"), F.col("size_a"))).select("a", F.col("member").alias("b")).distinct()
-    links = links.unionByName(_confirmed(docs, rest, percent))
+        "key", *[F.col(c).alias(f"{c}_a") for c in ("member", "component", "size", "bands", "shingles")])
+    rest = left.join(placed, "key").where(
+        # Of two members outside the main component, the larger one asks; a pair meets in its
+        # first common bucket only, and sizes too far apart can't be similar.
+        "component <> component_a AND (component = main OR member < member_a)"
+        f" AND 100 * least(size, size_a) >= {int(percent)} * greatest(size, size_a)"
+        f" AND array_intersect(bands, bands_a)[0] = key AND {_similar(percent)}"
+    ).select(F.col("member_a").alias("a"), F.col("member").alias("b"))
+    links = links.unionByName(rest)
 
     group = components(links).withColumnRenamed("node", "member")
     named = classes.select("digest", "member").join(group, "member", "left").select(
