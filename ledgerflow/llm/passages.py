@@ -4,8 +4,8 @@ A byte goes if some 100-byte string that covers it also starts earlier. Comparin
 corpus at once isn't possible, so each 100-byte string is first filed under its anchor: the smallest
 hash among the 32-byte strings inside it. Equal strings have equal anchors, and neighbours mostly
 share one, so a text falls into a few spans, each filed once. Anchors that occur only once are dropped.
-The spans of the others are compared by anchor: their suffixes are sorted by the first 100 bytes, in
-document order where those are equal, so all but the first of equal suffixes are repeats.
+The spans of the others are compared by anchor: their 100-byte strings are sorted by content, in
+document order where that is equal, so all but the first of equal strings are repeats.
 """
 
 from __future__ import annotations
@@ -23,6 +23,7 @@ from ledgerflow.llm.words import prefix_hash, range_hash
 LENGTH = 100
 GRAM = 32
 BATCH_BYTES = 4_000_000
+SPANS_KEPT = 1_000_000
 PIECE = 1 << 21  # longer texts are read in overlapping pieces
 
 
@@ -86,9 +87,12 @@ def _spans(docs: DataFrame, shared: DataFrame) -> DataFrame:
     and is not filed under its anchor, so common passages don't gather in one task.
     """
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen = {}  # the first place of each span so far
         for block in blocks_of(batches):
             ids, lists = block.column("doc_id").to_pylist(), block.column("anchors")
-            out, seen = [], set()
+            out = []
+            if len(seen) > SPANS_KEPT:
+                seen.clear()
             texts = dict(_texts(block))
             for row in sorted(texts, key=ids.__getitem__):
                 data, wanted = texts[row], lists[row].values.to_numpy()
@@ -96,8 +100,10 @@ def _spans(docs: DataFrame, shared: DataFrame) -> DataFrame:
                 for i in np.flatnonzero(np.isin(codes.view(np.int64), wanted)).tolist():
                     start, end = int(first[i]), int(last[i]) + LENGTH
                     text = data[start:end].tobytes()
-                    sure = text in seen
-                    seen.add(text)
+                    place, code = (ids[row], start), hash(text)
+                    sure = seen.setdefault(code, place) < place
+                    if not sure:
+                        seen[code] = place
                     out.append((int(codes[i].view(np.int64)), row, start, end, None if sure else text))
             anchor, row, start, end, text = zip(*out) if out else [()] * 5
             yield pa.RecordBatch.from_arrays(
@@ -112,34 +118,22 @@ def _spans(docs: DataFrame, shared: DataFrame) -> DataFrame:
 def repeats(texts: list[bytes], length: int = LENGTH) -> tuple[np.ndarray, np.ndarray]:
     """Starts of all strings of ``length`` bytes in the texts, and whether each also starts earlier.
 
-    Suffixes are ranked by prefix doubling up to ``length`` bytes; the texts' order is the order of
-    their places. The starts count the texts laid end to end.
+    The texts' order is the order of their places. The starts count the texts laid end to end.
     """
     flat = np.frombuffer(b"".join(texts), np.uint8)
     sizes = np.array([len(t) for t in texts], np.int64)
-    valid = np.zeros(len(flat), bool)
     ends = np.cumsum(sizes)
-    begin, stop = ends - sizes, ends - length
-    has = stop >= begin
-    change = np.zeros(len(flat) + 1, np.int64)
-    np.add.at(change, begin[has], 1)
-    np.add.at(change, stop[has] + 1, -1)
-    valid = np.cumsum(change[:-1]) > 0
-
-    padded = np.append(flat, np.zeros(2 * length, np.uint8))
-    rank, width = np.zeros(len(padded) - 7, np.uint64), 8
-    for i in range(8):
-        rank = rank << np.uint64(8) | padded[i:len(padded) - 7 + i]
-    rank = np.unique(rank, return_inverse=True)[1]
-    while width < length:
-        shift = min(width, length - width)
-        rank = np.unique(rank[:-shift] * (rank.max() + 1) + rank[shift:], return_inverse=True)[1]
-        width += shift
-    starts = np.flatnonzero(valid)
-    order = np.argsort(rank[starts], kind="stable")  # the suffix array
-    same = rank[starts][order]
+    count = np.maximum(0, sizes - length + 1)
+    starts = np.arange(count.sum()) + np.repeat(ends - sizes - np.cumsum(count) + count, count)
+    codes = range_hash(prefix_hash(flat), starts, starts + length)
+    # Only strings that occur twice need an order.
+    found = np.sort(codes)
+    twice = np.unique(found[1:][found[1:] == found[:-1]])
     again = np.zeros(len(starts), bool)
-    again[order[1:]] = same[1:] == same[:-1]
+    if len(twice):
+        rows = np.flatnonzero(twice[np.minimum(np.searchsorted(twice, codes), len(twice) - 1)] == codes)
+        order = rows[np.argsort(codes[rows], kind="stable")]
+        again[order[1:]] = codes[order[1:]] == codes[order[:-1]]
     return starts, again
 
 
