@@ -104,7 +104,11 @@ def _spans(docs: DataFrame, shared: DataFrame) -> DataFrame:
                     sure = seen.setdefault(code, place) < place
                     if not sure:
                         seen[code] = place
-                    out.append((int(codes[i].view(np.int64)), row, start, end, None if sure else text))
+                        out.append([int(codes[i].view(np.int64)), row, start, end, text])
+                    elif out and out[-1][0] is None and out[-1][1] == row and start <= out[-1][3]:
+                        out[-1][3] = end  # goes on where the last sure repeat ended
+                    else:
+                        out.append([None, row, start, end, None])
             anchor, row, start, end, text = zip(*out) if out else [()] * 5
             yield pa.RecordBatch.from_arrays(
                 [pa.array(anchor, pa.int64()), block.column("doc_id").take(pa.array(row, pa.int64())),
