@@ -33,7 +33,7 @@ _CUT = re.compile(r"(?<=\S) (?=\S)")
 _GAPS = re.compile(r"\s\s|^\s|\s\Z")  # without these, every space is such a cut
 
 BLOCK_BYTES = 8_000_000
-WORDS_KEPT = 600_000
+WORDS_KEPT = 1_000_000
 WORDS_PER_QUERY = 20_000
 LONG_WORD = 256
 
