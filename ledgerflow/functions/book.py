@@ -17,6 +17,8 @@ BODY_SCHEMA = T.StructType([
 ])
 
 # Text form of a record's poll time: ISO-8601 with microseconds, in UTC.
+# A decimal number; a cast alone would also read "NaN" or "12d".
+NUMBER = r"^\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*$"
 ISO_MICROS = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
 
 
@@ -28,7 +30,8 @@ def parse_body(body: Column | str) -> Column:
 
 def top_price(levels: Column) -> Column:
     """Price of element 0 of a side, as the feed orders it, read as a double (null if absent)."""
-    return F.get(levels, 0)["price"].try_cast(T.DoubleType())
+    price = F.get(levels, 0)["price"]
+    return F.when(price.rlike(NUMBER), price.try_cast(T.DoubleType()))
 
 
 def spread_pct(bid: Column, ask: Column) -> Column:

@@ -60,45 +60,56 @@ def rules(spark: SparkSession, source_dir: str) -> DataFrame:
     return source_table(spark, source_dir, "load_rules")
 
 
-# Loads already confirmed in this application: (application id, warehouse root) -> result.
-_CLEANED: dict[tuple[str, str], Warehouse] = {}
-_MARTS: dict[tuple[str, str], ST.Mart] = {}
+def delivery(spark: SparkSession, source_dir: str) -> str:
+    """What tells one delivery of the landed inputs from another: file names, sizes and times."""
+    inputs = "user_rows,deposit_rows,withdrawal_rows,event_rows,load_rules,landed_files"
+    files = (spark.read.format("binaryFile").option("recursiveFileLookup", "true")
+             .load(f"{source_dir.rstrip('/')}/{{{inputs}}}.parquet"))
+    mark = F.xxhash64("path", "length", "modificationTime").cast("decimal(38,0)")
+    return "-".join(map(str, files.agg(F.count("*"), F.sum(mark)).first()))
 
 
-def _key(spark: SparkSession, wh: Warehouse) -> tuple[str, str]:
-    return spark.sparkContext.applicationId, wh.root
+def _loaded(wh: Warehouse, name: str) -> str | None:
+    """The delivery (or run) that a stored result was made from."""
+    return wh.read("meta", name).first()["made_from"] if wh.exists("meta", name) else None
+
+
+def load_clean(spark: SparkSession, source_dir: str) -> Warehouse:
+    """Run the cleaning load: replaces the raw and clean tables of this source folder."""
+    wh = workspace(spark, source_dir)
+    made_from, run_id = delivery(spark, source_dir), uuid.uuid4().hex
+    outcome = E.run_etl(spark, landing(spark, source_dir), rules(spark, source_dir), wh,
+                        run_id=run_id)
+    wh.replace(outcome, "audit", "ETL_OUTCOME")
+    wh.replace(spark.createDataFrame([(run_id, made_from)], "run_id string, made_from string"),
+               "meta", "ETL_RUN")
+    return wh
 
 
 def ensure_clean(spark: SparkSession, source_dir: str) -> Warehouse:
-    """Run the cleaning load once for this source folder; returns its warehouse."""
+    """The warehouse of this source folder, loaded again if the landed files have changed."""
     wh = workspace(spark, source_dir)
-    if _key(spark, wh) in _CLEANED:
-        return _CLEANED[_key(spark, wh)]
-    if not wh.exists("meta", "ETL_RUN"):
-        run_id = uuid.uuid4().hex
-        outcome = E.run_etl(spark, landing(spark, source_dir), rules(spark, source_dir), wh,
-                            run_id=run_id)
-        wh.replace(outcome, "audit", "ETL_OUTCOME")
-        wh.replace(spark.createDataFrame([(run_id,)], "run_id string"), "meta", "ETL_RUN")
-    _CLEANED[_key(spark, wh)] = wh
+    if _loaded(wh, "ETL_RUN") != delivery(spark, source_dir):
+        load_clean(spark, source_dir)
     return wh
 
 
-def ensure_star(spark: SparkSession, source_dir: str) -> ST.Mart:
-    """Build the star schema once for this source folder; returns the stored mart.
+def load_star(spark: SparkSession, source_dir: str) -> Warehouse:
+    """Build the star schema: new dimension members are added, the fact is replaced."""
+    wh = ensure_clean(spark, source_dir)
+    run_id = wh.read("meta", "ETL_RUN").first()["run_id"]
+    counts = ST.star_build(wh)
+    wh.replace(spark.createDataFrame(counts, "table_name string, row_count bigint"), "audit", "MART_ROWS")
+    wh.replace(spark.createDataFrame([(run_id,)], "made_from string"), "meta", "STAR_BUILD")
+    return wh
 
-    The build's row counts per table are kept and passed on as dimension sizes.
-    """
+
+def ensure_star(spark: SparkSession, source_dir: str) -> ST.Mart:
+    """The star schema of this source folder, built again after each new cleaning run."""
     wh = ensure_clean(spark, source_dir)
-    if _key(spark, wh) in _MARTS:
-        return _MARTS[_key(spark, wh)]
-    if not wh.exists("meta", "STAR_BUILD"):
-        counts = ST.star_build(wh)
-        wh.replace(spark.createDataFrame(counts, "table_name string, row_count bigint"),
-                   "meta", "STAR_BUILD")
-    sizes = {r["table_name"]: r["row_count"] for r in wh.read("meta", "STAR_BUILD").collect()}
-    mart = _MARTS[_key(spark, wh)] = ST.Mart(wh, sizes=sizes)
-    return mart
+    if _loaded(wh, "STAR_BUILD") != wh.read("meta", "ETL_RUN").first()["run_id"]:
+        load_star(spark, source_dir)
+    return ST.Mart(wh)
 
 
 def clean_tables(spark: SparkSession, source_dir: str) -> dict[str, DataFrame]:
@@ -136,6 +147,23 @@ def clean_users(spark: SparkSession, source_dir: str) -> DataFrame:
     return _clean_table(spark, source_dir, "USERS")
 
 
+# Misspelt category values and what they should be (a case variant, padding, full-width letters).
+CATEGORY_CORRECTIONS = {
+    "CURRENCY": {"MXN": "mxn", " btc": "btc", "ｍｘｎ": "mxn"},
+    "TX_STATUS": {"COMPLETE": "complete"},
+    "INTERFACE": {"App": "app"},
+}
+
+
+def category_corrections(spark: SparkSession, source_dir: str,
+                         mapping: dict[str, dict[str, str]] = CATEGORY_CORRECTIONS) -> DataFrame:
+    """Clean deposits and withdrawals with misspelt category values replaced from a mapping."""
+    deposits = clean_deposit(spark, source_dir).withColumn("INTERFACE", F.lit(None).cast("string"))
+    columns = ["EVENT_NAME", "ID", "EVENT_TIMESTAMP", "USER_ID", "AMOUNT", "INTERFACE", "CURRENCY", "TX_STATUS"]
+    both = deposits.select(columns).unionByName(clean_withdrawal(spark, source_dir).select(columns))
+    return C.replace_values(both, mapping)
+
+
 def file_manifest(spark: SparkSession, source_dir: str) -> DataFrame:
     """Landed files with their first rule by trimmed, case-sensitive name."""
     configure(spark)
@@ -144,13 +172,13 @@ def file_manifest(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def etl_run(spark: SparkSession, source_dir: str) -> DataFrame:
     """Outcome per landed file of the cleaning load: cleaned, empty or unmatched."""
-    return ensure_clean(spark, source_dir).read("audit", "ETL_OUTCOME")
+    return load_clean(spark, source_dir).read("audit", "ETL_OUTCOME")
 
 
 def clean_step_audit(spark: SparkSession, source_dir: str) -> DataFrame:
     """Audit rows of the cleaning load: one per table and executed step, with rows produced."""
     wh = ensure_clean(spark, source_dir)
-    run = wh.read("meta", "ETL_RUN")
+    run = wh.read("meta", "ETL_RUN").select("run_id")
     audit = wh.read("audit", "STEP_AUDIT").join(run, "run_id", "left_semi")
     return audit.select("table_name", "step_no", "step", "status", "message", "row_count")
 
@@ -158,18 +186,17 @@ def clean_step_audit(spark: SparkSession, source_dir: str) -> DataFrame:
 def clean_rejects(spark: SparkSession, source_dir: str) -> DataFrame:
     """Quarantine: every landed row cleaning removes, with the first step that removed it."""
     wh = ensure_clean(spark, source_dir)
-    if not wh.exists("quarantine", "REJECTED_ROWS"):
-        parts = []
-        for table, file_name in FILE_OF_TABLE.items():
-            rule = _rule_of(spark, source_dir, file_name)
-            if rule is None or not wh.exists("raw", rule.staging_table_name):
-                continue
-            staged = wh.read("raw", rule.staging_table_name)
-            parts.append(E.rejected_rows(staged, rule, SOURCE_OF_TABLE[table]))
-        out = parts[0]
-        for p in parts[1:]:
-            out = out.unionByName(p)
-        wh.replace(out, "quarantine", "REJECTED_ROWS")
+    parts = []
+    for table, file_name in FILE_OF_TABLE.items():
+        rule = _rule_of(spark, source_dir, file_name)
+        if rule is None or not wh.exists("raw", rule.staging_table_name):
+            continue
+        staged = wh.read("raw", rule.staging_table_name)
+        parts.append(E.rejected_rows(staged, rule, SOURCE_OF_TABLE[table]))
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    wh.replace(out, "quarantine", "REJECTED_ROWS")
     return wh.read("quarantine", "REJECTED_ROWS")
 
 
@@ -225,8 +252,7 @@ def fact_user_activities(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def star_build(spark: SparkSession, source_dir: str) -> DataFrame:
     """Rows per mart table after building the six dimensions and the fact."""
-    ensure_star(spark, source_dir)
-    return ensure_clean(spark, source_dir).read("meta", "STAR_BUILD")
+    return load_star(spark, source_dir).read("audit", "MART_ROWS")
 
 
 def mart_csv_export(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ledgerflow.operators.joins import DEFAULT_MAX_BROADCAST_ROWS, broadcast_if_small
 
 # New members per id bucket; each bucket is ranked in one task.
 ROWS_PER_ID_BUCKET = 2_000_000
@@ -66,21 +65,15 @@ def stacked_new_members(candidates: DataFrame, existing: DataFrame, buckets: int
 
 
 def lookup_keys(df: DataFrame, dimension: DataFrame, value_column: str, dim_value_column: str,
-                key_column: str, id_column: str = "ID", on_missing: str = "error",
-                max_broadcast_rows: int = DEFAULT_MAX_BROADCAST_ROWS,
-                dim_rows: int | None = None) -> DataFrame:
+                key_column: str, id_column: str = "ID", on_missing: str = "error") -> DataFrame:
     """Add ``key_column``: the id of ``value_column`` in ``dimension``.
 
     Row count is unchanged (members are unique). A null value gives a null key. A non-null
     value missing from the dimension fails the job (``on_missing="error"``) or gets a null key
-    (``"null"``). ``dim_rows``, when known, replaces the size check's count.
+    (``"null"``). Spark broadcasts the dimension if its measured size allows.
     """
     dim = dimension.select(F.col(id_column).alias(key_column),
                            F.col(dim_value_column).alias("_dim_value"))
-    if dim_rows is None:
-        dim = broadcast_if_small(dim, max_broadcast_rows)
-    elif dim_rows <= max_broadcast_rows:
-        dim = F.broadcast(dim)
     joined = df.join(dim,
                      F.col(value_column) == F.col("_dim_value"), "left").drop("_dim_value")
     if on_missing == "error":

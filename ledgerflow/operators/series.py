@@ -19,6 +19,13 @@ def time_bucket(ts: Column | str, seconds: int) -> Column:
     return F.floor(F.unix_micros(ts) / F.lit(seconds * _MICROS)).cast("long")
 
 
+def join_keys(left: DataFrame, right: DataFrame, columns: list[str]) -> DataFrame:
+    """Inner join on columns in which null equals null; the left side's columns are kept."""
+    right = right.withColumnsRenamed({c: f"_r_{c}" for c in columns})
+    same = [F.col(c).eqNullSafe(F.col(f"_r_{c}")) for c in columns]
+    return left.join(right, same, "inner").drop(*[f"_r_{c}" for c in columns])
+
+
 def cumulative(df: DataFrame, keys: list[str], ts: str, sums: dict[str, Column] | None = None,
                maxes: dict[str, Column] | None = None, bucket_seconds: int = 3600) -> DataFrame:
     """Add running totals per key over time, ties included (``ts <= this row's ts``).
@@ -41,7 +48,7 @@ def cumulative(df: DataFrame, keys: list[str], ts: str, sums: dict[str, Column]
         *keys, "_bucket",
         *[F.sum(f"_bs_{k}").over(before).alias(f"_cs_{k}") for k in sums],
         *[F.max(f"_bm_{k}").over(before).alias(f"_cm_{k}") for k in maxes])
-    joined = base.join(carried, [*keys, "_bucket"], "inner")
+    joined = join_keys(base, carried, [*keys, "_bucket"])
     within = Window.partitionBy(*keys, "_bucket").orderBy(ts).rangeBetween(
         Window.unboundedPreceding, Window.currentRow)
     outs = {}
@@ -72,7 +79,7 @@ def with_previous(df: DataFrame, keys: list[str], ts: str, cols: list[str],
         F.max_by(F.struct(*carried_cols), F.col(ts)).alias("_last"))
     prior = Window.partitionBy(*keys).orderBy("_bucket")
     ends = ends.select(*keys, "_bucket", F.lag("_last").over(prior).alias("_prior"))
-    joined = lagged.join(ends, [*keys, "_bucket"], "inner")
+    joined = join_keys(lagged, ends, [*keys, "_bucket"])
     first_in_bucket = F.col(f"{prefix}{ts}").isNull()
     filled = {f"{prefix}{c}": F.when(first_in_bucket, F.col(f"_prior.{c}"))
               .otherwise(F.col(f"{prefix}{c}")) for c in carried_cols}

@@ -12,12 +12,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ledgerflow.functions import book as B
-from ledgerflow.operators.joins import broadcast_if_small
 from ledgerflow.operators.series import cumulative, with_previous
 
 DEFAULT_BOOKS = ("btc_mxn", "usd_mxn")
 RECORD_COLUMNS = ("orderbook_timestamp", "book", "bid", "ask", "spread")
-MAX_ALERT_LEVELS = 100_000
 
 RECORD_SCHEMA = T.StructType([
     T.StructField("orderbook_timestamp", T.StringType()),
@@ -72,19 +70,13 @@ def spread_records(polls: DataFrame, books=DEFAULT_BOOKS, keep_time: bool = True
 
 
 def _levels(levels: DataFrame) -> DataFrame:
-    picked = levels.select(F.col("threshold_pct").cast(T.DoubleType()).alias("threshold"))
-    bounded = broadcast_if_small(picked, MAX_ALERT_LEVELS)
-    if bounded is picked:
-        raise ValueError(f"more than {MAX_ALERT_LEVELS} alert levels; thresholds are expected "
-                         "to be a small configuration table")
-    return bounded
+    return levels.select(F.col("threshold_pct").cast(T.DoubleType()).alias("threshold"))
 
 
 def spread_alerts(records: DataFrame, levels: DataFrame) -> DataFrame:
     """One row per record and threshold it strictly exceeds: the record plus ``threshold``.
 
-    The thresholds table is configuration: broadcast after a size check, joined on
-    ``spread > threshold``.
+    Thresholds are configuration, few in practice; any number of them works.
     """
     joined = records.join(_levels(levels), F.col("spread") > F.col("threshold"), "inner")
     extra = ["poll_ts"] if "poll_ts" in records.columns else []
@@ -188,7 +180,7 @@ def alert_episodes(records: DataFrame, levels: DataFrame, max_gap_s: float = 5.0
     """
     prev = with_previous(records.select("book", "poll_ts", "spread"), ["book"], "poll_ts",
                          ["spread"])
-    alerting = prev.join(_levels(levels), F.col("spread") > F.col("threshold"), "inner")
+    alerting = prev.join(_levels(levels).distinct(), F.col("spread") > F.col("threshold"), "inner")
     gap = (F.unix_micros("poll_ts") - F.unix_micros("prev_poll_ts")) / F.lit(1_000_000.0)
     continues = (F.col("prev_spread") > F.col("threshold")) & (gap <= max_gap_s)
     starts = alerting.withColumn(

@@ -34,10 +34,12 @@ def _mark(wh: Warehouse, layer: str, increment: str) -> None:
     wh.append(wh.spark.createDataFrame([(increment,)], LEDGER_SCHEMA), layer, "LOADED_INCREMENTS")
 
 
-def _dates(df: DataFrame, column: str) -> list:
-    """Distinct non-null dates in order; one per calendar day, so the list stays short."""
-    return [r[0] for r in df.select(column).where(F.col(column).isNotNull()).distinct()
-            .orderBy(column).collect()]
+def _contents(df: DataFrame, column: str) -> list[tuple]:
+    """Per date, in order and null last: the date, and a mark that changes with its rows."""
+    mark = F.concat_ws("|", F.coalesce(F.col(column).cast("string"), F.lit(NO_DATE)), F.count("*").cast("string"),
+                       F.sum(F.xxhash64(*df.columns).cast("decimal(38,0)")).cast("string"))
+    rows = df.groupBy(column).agg(mark.alias("mark")).orderBy(F.col(column).asc_nulls_last())
+    return [tuple(row) for row in rows.collect()]
 
 
 STACKED = "VALUE_DIMENSIONS"
@@ -85,11 +87,11 @@ def currency_by_day(wh: Warehouse, layer: str = DAILY_CURRENCY_LAYER) -> DataFra
     wh.replace(pairs, "work", "CURRENCY_DAY_PAIRS", ["DAY"])
     pairs = wh.read("work", "CURRENCY_DAY_PAIRS")
     done = _done(wh, layer)
-    for day in _dates(pairs, "DAY"):
-        if day.isoformat() in done:
+    for day, mark in _contents(pairs, "DAY"):
+        if mark in done:
             continue
         load_increment_dimensions(wh, layer, pairs.where(F.col("DAY") == F.lit(day)), day)
-        _mark(wh, layer, day.isoformat())
+        _mark(wh, layer, mark)
     dim = dimension_view(_stacked(wh, layer), spec)
     return dim.select(F.col(spec.value_column).alias("currency_name"), F.col("ID").alias("id"),
                       F.col("FIRST_DAY").alias("first_day"))
@@ -98,34 +100,32 @@ def currency_by_day(wh: Warehouse, layer: str = DAILY_CURRENCY_LAYER) -> DataFra
 def fact_by_day(wh: Warehouse, layer: str = DAILY_STAR_LAYER) -> DataFrame:
     """Load the value dimensions and the fact one UTC date at a time, then rows without a time.
 
-    Per increment: one append loads all five value dimensions, one job reads their sizes for
-    the broadcast decision, one write replaces the increment's fact partition, and the ledger
-    records it. Returns the final fact rows.
+    Per increment: one append loads all five value dimensions, one write replaces the increment's fact
+    partition, and the ledger records it. A date that has gained or changed rows since is
+    loaded again; others are left alone. Returns the final fact rows.
     """
     activity = ST.activity_rows(ST.read_clean(wh, ST.ACTIVITY_SOURCES))
     staged = activity.withColumn("EVENT_DATE", F.to_date("EVENT_TIMESTAMP"))
-    wh.replace(staged, "work", "ACTIVITY_BY_DATE", ["EVENT_DATE"])
+    wh.replace(staged.repartitionByRange("EVENT_DATE", F.xxhash64("USER_ID", "EVENT_TIMESTAMP")),
+               "work", "ACTIVITY_BY_DATE", ["EVENT_DATE"])
     staged = wh.read("work", "ACTIVITY_BY_DATE")
     done = _done(wh, layer)
-    dates = _dates(staged, "EVENT_DATE")
-    increments = [(d.isoformat(), d, F.col("EVENT_DATE") == F.lit(d)) for d in dates]
-    increments.append((NO_DATE, dates[-1] if dates else None, F.col("EVENT_DATE").isNull()))
-    for label, day, cond in increments:
-        if label in done:
+    last = None
+    for day, mark in _contents(staged, "EVENT_DATE"):
+        day, last = day or last, day or last  # rows without a time count with the last date
+        if mark in done:
             continue
-        rows = staged.where(cond).drop("EVENT_DATE")
+        dated = F.lit(NO_DATE) if mark.startswith(NO_DATE) else F.lit(day.isoformat())
+        rows = staged.where(F.coalesce(F.col("EVENT_DATE").cast("string"), F.lit(NO_DATE)) == dated).drop("EVENT_DATE")
         cands = union_by_name(*[rows.select(F.lit(spec.table).alias("DIM"),
                                             F.col(spec.source_column).alias("VALUE"))
                                 for spec in ST.VALUE_DIMENSIONS])
         load_increment_dimensions(wh, layer, cands, day)
         stacked = _stacked(wh, layer)
-        sizes = {r["DIM"]: r["n"] for r in
-                 stacked.groupBy("DIM").agg(F.count(F.lit(1)).alias("n")).collect()}
         dims = {spec.table: dimension_view(stacked, spec) for spec in ST.VALUE_DIMENSIONS}
-        sizes = {spec.table: sizes.get(spec.table, 0) for spec in ST.VALUE_DIMENSIONS}
-        fact = ST.build_fact(rows, dims, sizes=sizes)
+        fact = ST.build_fact(rows, dims)
         wh.overwrite(fact, layer, ST.FACT_TABLE, ["EVENT_DATE"])
-        _mark(wh, layer, label)
+        _mark(wh, layer, mark)
     return wh.read(layer, ST.FACT_TABLE).select(*ST.FACT_SCHEMA.fieldNames())
 
 

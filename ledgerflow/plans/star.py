@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ledgerflow.operators import keys as K
-from ledgerflow.operators.joins import DEFAULT_MAX_BROADCAST_ROWS, broadcast_if_small
 from ledgerflow.operators.sets import union_by_name
 from ledgerflow.sources.warehouse import Warehouse
 
@@ -141,7 +140,7 @@ def activity_rows(clean: dict[str, DataFrame]) -> DataFrame:
 
 
 def build_fact(activity: DataFrame, dims: dict[str, DataFrame],
-               on_missing: str = "error", sizes: dict[str, int] | None = None) -> DataFrame:
+               on_missing: str = "error") -> DataFrame:
     """Fact rows: attributes swapped for dimension ids, ``EVENT_DATE`` = UTC date of the time.
 
     ``sizes`` (rows per dimension, when known) spares a counting job per dimension for the
@@ -150,8 +149,7 @@ def build_fact(activity: DataFrame, dims: dict[str, DataFrame],
     df = activity
     for spec in VALUE_DIMENSIONS:
         df = K.lookup_keys(df, dims[spec.table], spec.source_column, spec.value_column,
-                           spec.key_column, on_missing=on_missing,
-                           dim_rows=(sizes or {}).get(spec.table))
+                           spec.key_column, on_missing=on_missing)
     return df.select(
         "EVENT_TIMESTAMP", "USER_ID", "AMOUNT", "EVENT_NAME_ID", "CURRENCY_ID", "TX_STATUS_ID",
         "INTERFACE_ID", "LOGIN_TYPE_ID", F.to_date("EVENT_TIMESTAMP").alias("EVENT_DATE"))
@@ -161,10 +159,11 @@ def write_fact(wh: Warehouse, fact: DataFrame, mode: str = "overwrite",
                layer: str = MART) -> None:
     """Write the fact partitioned by ``EVENT_DATE``.
 
-    Rows are range-partitioned by date and time first, so each task writes one or two date
-    folders: few, large files per date and no task holding a whole hot day.
+    Rows are range-partitioned by date, time and user first, so each task writes one or two date
+    folders: few, large files per date, and neither a hot day nor the rows without a time meet in
+    one task.
     """
-    laid_out = fact.repartitionByRange("EVENT_DATE", "EVENT_TIMESTAMP")
+    laid_out = fact.repartitionByRange("EVENT_DATE", "EVENT_TIMESTAMP", F.xxhash64("USER_ID", "AMOUNT"))
     if mode == "overwrite":
         wh.replace(laid_out, layer, FACT_TABLE, ["EVENT_DATE"])
     elif mode == "append":
@@ -204,8 +203,8 @@ def table_counts(wh: Warehouse, tables=MART_TABLES, layer: str = MART) -> list[t
 def star_build(wh: Warehouse, fact_mode: str = "overwrite", export: bool = True) -> list[tuple[str, int]]:
     """Build the six dimensions, then the fact; returns rows per mart table."""
     clean = read_clean(wh)
-    sizes = load_dimensions(wh, clean, MART, export)
-    fact = build_fact(activity_rows(clean), read_dims(wh), sizes=sizes)
+    load_dimensions(wh, clean, MART, export)
+    fact = build_fact(activity_rows(clean), read_dims(wh))
     write_fact(wh, fact, fact_mode)
     if export:
         wh.export_csv(wh.read(MART, FACT_TABLE), FACT_TABLE)
@@ -218,10 +217,9 @@ class Mart:
     ``sizes`` gives rows per dimension (as recorded by the build) for broadcast decisions.
     """
 
-    def __init__(self, wh: Warehouse, layer: str = MART, sizes: dict[str, int] | None = None):
+    def __init__(self, wh: Warehouse, layer: str = MART):
         self.wh = wh
         self.layer = layer
-        self.sizes = dict(sizes or {})
         self._tables: dict[str, DataFrame] = {}
 
     def _table(self, name: str) -> DataFrame:
@@ -256,10 +254,5 @@ class Mart:
                 dim = dim.where(F.col(spec.value_column).isin(*event_names))
                 how = "inner"
             dim = dim.dropDuplicates(["_id"])
-            known = self.sizes.get(spec.table)
-            if known is not None and known <= DEFAULT_MAX_BROADCAST_ROWS:
-                dim = F.broadcast(dim)
-            elif known is None:
-                dim = broadcast_if_small(dim)
             df = df.join(dim, F.col(spec.key_column) == F.col("_id"), how).drop("_id")
         return df

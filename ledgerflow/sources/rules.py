@@ -7,7 +7,6 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerflow.operators.joins import broadcast_if_small
 
 RULE_COLUMNS = ("rule_id", "file_name", "table_name", "staging_table_name", "id_column_name",
                 "conditions", "filter_columns", "rename_columns", "event_name")
@@ -60,7 +59,7 @@ def first_rules(rules: DataFrame) -> DataFrame:
     return keyed.withColumn("_rank", rank).where("_rank = 1").drop("_rank")
 
 
-def file_manifest(listing: DataFrame, rules: DataFrame, max_broadcast_rules: int = 100_000) -> DataFrame:
+def file_manifest(listing: DataFrame, rules: DataFrame) -> DataFrame:
     """Pair every landed file with its first rule; unmatched files keep null rule columns.
 
     Output: ``file_name, byte_size, rule_id, table_name, staging_table_name, matched``.
@@ -68,7 +67,7 @@ def file_manifest(listing: DataFrame, rules: DataFrame, max_broadcast_rules: int
     chosen = first_rules(rules).select(
         "match_name", "rule_id", "table_name", "staging_table_name")
     files = listing.withColumn("match_name", F.trim("file_name"))
-    joined = files.join(broadcast_if_small(chosen, max_broadcast_rules), "match_name", "left")
+    joined = files.join(chosen, "match_name", "left")
     return joined.select(
         "file_name", "byte_size", "rule_id", "table_name", "staging_table_name",
         F.col("rule_id").isNotNull().alias("matched"),

@@ -74,5 +74,8 @@ class Warehouse:
         """Write ``df`` as a folder of CSV parts with a header, replacing the last export."""
         path = self.path("export", name)
         (df.write.mode("overwrite").option("header", True)
+         # White space belongs to the values, and quotes are doubled as the landing reader expects.
+         .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
+         .option("escape", '"')
          .option("timestampFormat", TEXT_TIMESTAMP_FORMAT).csv(path))
         return path
