@@ -32,8 +32,8 @@ SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\
 _CUT = re.compile(r"(?<=\S) (?=\S)")
 _GAPS = re.compile(r"\s\s|^\s|\s\Z")  # without these, every space is such a cut
 
-BLOCK_BYTES = 8_000_000
-WORDS_KEPT = 1_000_000
+BLOCK_BYTES = 4_000_000
+WORDS_KEPT = 500_000
 WORDS_PER_QUERY = 20_000
 LONG_WORD = 256
 
@@ -100,7 +100,7 @@ class WordEncoder:
             for i in range(1, len(token)) if token[:i] in ranks and token[i:] in ranks])
         self.db = duckdb.connect()
         self.db.execute("SET threads = 1")
-        self.db.execute("SET memory_limit = '400MB'")
+        self.db.execute("SET memory_limit = '250MB'")
         self._table("merges", a=np.int32(left), b=np.int32(right), id=np.int32(made))
         self._table("vocabulary", id=np.int32(list(ranks.values())), hex=[t.hex() for t in ranks])
         self.split = regex.compile(SPLIT)
