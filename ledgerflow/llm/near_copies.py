@@ -99,9 +99,13 @@ def _full_sets(docs: DataFrame) -> DataFrame:
 
 
 def _sets_of(docs: DataFrame, ids: DataFrame) -> DataFrame:
-    """Full shingle sets of the documents in ``ids`` (column ``member``)."""
-    wanted = docs.select("doc_id", "text").join(ids.select(F.col("member").alias("doc_id")).distinct(),
-                                                "doc_id", "left_semi")
+    """Full shingle sets of the documents in ``ids`` (column ``member``).
+
+    The ids are written first: Spark then knows their size, and shuffles the texts only where
+    the ids are too many to broadcast.
+    """
+    ids = stored(ids.select(F.col("member").alias("doc_id")).distinct(), "wanted")
+    wanted = docs.select("doc_id", "text").join(ids, "doc_id", "left_semi")
     return stored(_full_sets(wanted).withColumnRenamed("doc_id", "member"), "sets")
 
 
@@ -144,7 +148,7 @@ def near_copies(docs: DataFrame, percent: int = 85) -> DataFrame:
         F.max(F.struct("n", "component"))["component"].alias("main"), F.count("*").alias("parts")
     ).where("parts > 1").drop("parts")
     placed = stored(placed.join(main, "key").join(classes.select("member", "size", "bands"), "member"), "placed")
-    placed = placed.join(_sets_of(docs, placed), "member")
+    placed = placed.join(sets, "member")  # every member of a bucket was in a pair with its hub
     left = placed.where("component <> main").select(
         "key", *[F.col(c).alias(f"{c}_a") for c in ("member", "component", "size", "bands", "shingles")])
     rest = left.join(placed, "key").where(
