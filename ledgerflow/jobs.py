@@ -124,7 +124,12 @@ def _rule_of(spark: SparkSession, source_dir: str, file_name: str):
 
 def _clean_table(spark: SparkSession, source_dir: str, table: str) -> DataFrame:
     wh = ensure_clean(spark, source_dir)
-    return wh.read("clean", ST.clean_name(table))
+    if wh.exists("clean", ST.clean_name(table)):
+        return wh.read("clean", ST.clean_name(table))
+    # Every delivery of this file was empty so far: no rows, in the columns that cleaning gives.
+    name = FILE_OF_TABLE[table]
+    return E.clean_frame(parse_landed(landing(spark, source_dir).rows(name)),
+                         _rule_or_fail(spark, source_dir, name)).limit(0)
 
 
 def clean_deposit(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -179,7 +184,7 @@ def clean_step_audit(spark: SparkSession, source_dir: str) -> DataFrame:
     """Audit rows of the cleaning load: one per table and executed step, with rows produced."""
     wh = ensure_clean(spark, source_dir)
     run = wh.read("meta", "ETL_RUN").select("run_id")
-    audit = wh.read("audit", "STEP_AUDIT").join(run, "run_id", "left_semi")
+    audit = wh.read("audit", "STEP_AUDIT").where("status <> 'start'").join(run, "run_id", "left_semi")
     return audit.select("table_name", "step_no", "step", "status", "message", "row_count")
 
 
@@ -318,14 +323,18 @@ def orphan_activity_users(spark: SparkSession, source_dir: str) -> DataFrame:
     return A.orphan_activity_users(ensure_star(spark, source_dir))
 
 
+def _clean_transfers(spark: SparkSession, source_dir: str) -> dict[str, DataFrame]:
+    return {table: _clean_table(spark, source_dir, table) for table in ("DEPOSIT", "WITHDRAWAL")}
+
+
 def exclusive_currencies(spark: SparkSession, source_dir: str) -> DataFrame:
     """Currencies used by exactly one of clean deposits and withdrawals."""
-    return A.exclusive_values(clean_tables(spark, source_dir), "CURRENCY", "currency")
+    return A.exclusive_values(_clean_transfers(spark, source_dir), "CURRENCY", "currency")
 
 
 def exclusive_tx_statuses(spark: SparkSession, source_dir: str) -> DataFrame:
     """Transaction statuses used by exactly one of clean deposits and withdrawals."""
-    return A.exclusive_values(clean_tables(spark, source_dir), "TX_STATUS", "tx_status")
+    return A.exclusive_values(_clean_transfers(spark, source_dir), "TX_STATUS", "tx_status")
 
 
 # --- business questions -------------------------------------------------------------------
@@ -504,9 +513,12 @@ def _fresh_output(spark, source_dir, name) -> str:
 
 
 def spread_daily_jsonl(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Write spread records into daily JSON-lines folders; returns what the folders hold."""
-    path = _fresh_output(spark, source_dir, "spread_daily")
-    M.write_daily_jsonl(_records(spark, source_dir), path)
+    """Append spread records that are not yet written to the daily JSON-lines folders.
+
+    Returns what the folders hold; files of earlier runs are never rewritten.
+    """
+    path = workspace(spark, source_dir).path("files", "spread_days")
+    M.append_new_records(_records(spark, source_dir), path)
     return M.read_daily_jsonl(spark, path)
 
 

@@ -6,8 +6,8 @@ first row is bad is lost), the fill precedes the negative filter (a missing amou
 0), and logins are renamed to ``login_type`` before the constant event name is stamped.
 
 Per file: stage the typed rows as the raw table (replaced), clean them from the staged copy into
-``C_<TABLE>_FINAL`` (replaced), optionally keep each step's output, and record one audit row per
-executed step. Empty files are skipped so the last clean table stays. Unmatched files are
+``C_<TABLE>_FINAL`` (replaced), optionally keep each step's output, and record the start and end of
+each executed step. Empty files are skipped so the last clean table stays. Unmatched files are
 reported and never cleaned.
 """
 
@@ -203,35 +203,62 @@ def run_etl(spark: SparkSession, landing, rules: DataFrame, wh: Warehouse,
     """Clean every landed file under its rule and report each file's outcome.
 
     Output: ``file_name, table_name, status, clean_rows`` with status ``cleaned``, ``empty`` or
-    ``unmatched``. Files are independent, so up to ``parallel_files`` are cleaned at once (their
-    Spark jobs run concurrently). Audit rows for the run are appended to ``audit/STEP_AUDIT``
-    in one append.
+    ``unmatched``. Up to ``parallel_files`` tables are loaded at once (their Spark jobs run
+    concurrently); files of one table load one after another by name, so the last one stays.
+
+    ``audit/STEP_AUDIT`` gets a ``start`` row per step before any file is cleaned, and an ``ok``
+    row with the step's rows afterwards. If a file fails, the other tables still load, a ``failed``
+    row keeps the message, and the first error is raised.
     """
     run_id = run_id or uuid.uuid4().hex
-    run_at = _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None)
     listing = landing.listing()
     files = listing.select("file_name", "byte_size").orderBy("file_name").collect()
     matched = rules_for_files(listing, rules)
 
-    def process(f) -> tuple[tuple, list]:
-        name, size = f["file_name"], f["byte_size"]
-        rule = matched.get(name)
-        if rule is None:
-            return (name, None, "unmatched", None), []
-        if not size or not landing.has_rows(name) or landing.rows(name).isEmpty():
-            return (name, rule.table_name, "empty", None), []
-        counts = clean_file(wh, landing.rows(name), rule, keep_steps)
-        audit = [(run_id, run_at, rule.table_name, step_no, step, "ok", None, n)
-                 for step_no, (step, n) in enumerate(counts, start=1)]
-        return (name, rule.table_name, "cleaned", counts[-1][1]), audit
+    def status_of(f) -> str:
+        name = f["file_name"]
+        if name not in matched:
+            return "unmatched"
+        empty = not f["byte_size"] or not landing.has_rows(name) or landing.rows(name).isEmpty()
+        return "empty" if empty else "cleaned"
+
+    def audit(rows: list[tuple]) -> None:
+        now = _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None)
+        if rows:
+            wh.append(spark.createDataFrame([(run_id, now, *row) for row in rows], AUDIT_SCHEMA),
+                      "audit", "STEP_AUDIT")
+
+    def load(names: list[str]) -> list[tuple[str, list | Exception]]:
+        done = []
+        for name in names:
+            try:
+                done.append((name, clean_file(wh, landing.rows(name), matched[name], keep_steps)))
+            except Exception as error:  # recorded in the audit, then raised by the run
+                done.append((name, error))
+        return done
 
     with ThreadPoolExecutor(max_workers=max(1, parallel_files)) as pool:
-        results = list(pool.map(process, files))
-    outcomes = [o for o, _ in results]
-    audit = [row for _, rows in results for row in rows]
-    if audit:
-        wh.append(spark.createDataFrame(audit, AUDIT_SCHEMA), "audit", "STEP_AUDIT")
-    return spark.createDataFrame(outcomes, OUTCOME_SCHEMA)
+        status = dict(zip([f["file_name"] for f in files], pool.map(status_of, files)))
+        by_table: dict[str, list[str]] = {}
+        for name in (n for n, s in status.items() if s == "cleaned"):
+            by_table.setdefault(matched[name].table_name, []).append(name)
+        audit([(table, step_no, step, "start", None, None) for table, names in by_table.items()
+               for name in names for step_no, step in
+               enumerate(["stage", *executed_steps(matched[name]), "final"], start=1)])
+        results = dict(r for done in pool.map(load, by_table.values()) for r in done)
+
+    failed = {name: r for name, r in results.items() if isinstance(r, Exception)}
+    audit([(matched[name].table_name, step_no, step, "ok", None, n)
+           for name, counts in results.items() if name not in failed
+           for step_no, (step, n) in enumerate(counts, start=1)]
+          + [(matched[name].table_name, None, None, "failed", f"{name}: {error}", None)
+             for name, error in failed.items()])
+    if failed:
+        raise next(iter(failed.values()))
+    return spark.createDataFrame(
+        [(name, matched[name].table_name if name in matched else None, s,
+          results[name][-1][1] if name in results else None) for name, s in status.items()],
+        OUTCOME_SCHEMA)
 
 
 def manifest(landing, rules: DataFrame) -> DataFrame:
