@@ -23,8 +23,8 @@ def test_new_delivery_is_loaded(spark, data_root, scratch):
     # A late row for a date that is loaded already, with a new currency.
     one = spark.read.parquet(f"{folder}/deposit_rows.parquet").where(
         "event_timestamp LIKE '2024-03-1%' AND tx_status = 'complete' AND user_id IS NOT NULL").limit(1)
-    one.withColumns({"src_line": F.lit(10**9), "id": F.lit(10**9), "currency": F.lit("new"), "amount": F.lit("5")}
-                    ).write.mode("append").parquet(f"{folder}/deposit_rows.parquet")
+    number = F.lit(10**9).cast("long")
+    one.withColumns({"src_line": number, "id": number, "currency": F.lit("new"), "amount": F.lit("5")}).write.mode("append").parquet(f"{folder}/deposit_rows.parquet")
     after = {r.ID: r for r in jobs.clean_deposit(spark, folder).collect()}
     assert after.keys() - before.keys() == {10**9}
     grown = {tuple(r) for r in jobs.dim_currency(spark, folder).collect()}
