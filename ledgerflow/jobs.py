@@ -566,6 +566,37 @@ def crossed_book_ticks(spark: SparkSession, source_dir: str) -> DataFrame:
     return S.crossed_book_ticks(_records(spark, source_dir))
 
 
+def order_book_depth(spark: SparkSession, source_dir: str, band_pct: float = 1.0) -> DataFrame:
+    """Bid and ask volume near the mid price per poll, from the full level lists."""
+    return S.order_book_depth(_polls(spark, source_dir), band_pct=band_pct)
+
+
+def market_order_cost(spark: SparkSession, source_dir: str, order_value: float = 100_000.0) -> DataFrame:
+    """Average price of a market order of a given value at each poll, for both sides."""
+    return S.market_order_cost(_polls(spark, source_dir), order_value=order_value)
+
+
+def monitor_runs(spark: SparkSession, source_dir: str, max_gap_s: float = 5.0) -> DataFrame:
+    """The monitor's runs with each book's coverage, telling downtime from failed polls."""
+    return S.monitor_runs(_polls(spark, source_dir), max_gap_s=max_gap_s)
+
+
+def transaction_value_mxn(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Clean deposits and withdrawals valued in pesos at the latest mid price known at their time."""
+    clean = _clean_transfers(spark, source_dir)
+    transfers = U.union_by_name(*[t.select("EVENT_NAME", "ID", "EVENT_TIMESTAMP", "CURRENCY", "AMOUNT")
+                                  for t in clean.values()])
+    return A.value_in_pesos(transfers, _records(spark, source_dir, books=None))
+
+
+def transaction_corrections(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Transfers whose last landed row differs from the first, which cleaning keeps."""
+    clean = _clean_transfers(spark, source_dir)
+    return U.union_by_name(*[
+        A.corrected_rows(parsed_rows(spark, source_dir, f"{source}_rows"), clean[source.upper()])
+        .select(F.lit(source).alias("source"), "*") for source in ("deposit", "withdrawal")])
+
+
 def parsed_rows(spark: SparkSession, source_dir: str, table: str) -> DataFrame:
     """A landed row table with its cells typed (missing tokens to null, amounts, times)."""
     configure(spark)

@@ -400,3 +400,42 @@ def approx_distinct_users_per_currency(mart, rsd: float = 0.005) -> DataFrame:
             .agg(F.approx_count_distinct("USER_ID", rsd).cast(T.LongType()).alias("n_users"))
             .select(F.col("EVENT_NAME").alias("event_name"),
                     F.col("CURRENCY_NAME").alias("currency_name"), "n_users"))
+
+
+def value_in_pesos(transfers: DataFrame, records: DataFrame) -> DataFrame:
+    """Each transfer with the latest mid price of its currency's peso book at or before its time.
+
+    Prices and transfers of a book form one timeline, and the latest price is a running maximum over
+    it by time. The timeline is split into hours, so a busy book is spread over many tasks.
+    """
+    columns = {c: F.col(c.upper()).alias(c) for c in ("event_name", "id", "event_timestamp", "currency", "amount")}
+    wanted = transfers.select(*columns.values())
+    own = F.coalesce(F.col("currency") == "mxn", F.lit(False))
+    price = F.struct(F.col("poll_ts").alias("price_ts"),
+                     ((F.col("bid") + F.col("ask")) / F.lit(2.0)).alias("price_mxn"))
+    prices = records.select("book", F.col("poll_ts").alias("event_timestamp"), price.alias("_price"))
+    timeline = wanted.where(~own).withColumns({
+        "book": F.concat("currency", F.lit("_mxn")), "_transfer": F.lit(True)}).unionByName(
+        prices, allowMissingColumns=True)
+    priced = cumulative(timeline, ["book"], "event_timestamp", maxes={"_latest": F.col("_price")})
+    foreign = priced.where("_transfer").select(*columns, "_latest.price_ts", "_latest.price_mxn")
+    pesos = wanted.where(own).select(*columns, F.lit(None).cast("timestamp").alias("price_ts"),
+                                     F.lit(1.0).alias("price_mxn"))
+    return foreign.unionByName(pesos).withColumn("value_mxn", F.col("amount").cast("double") * F.col("price_mxn"))
+
+
+def corrected_rows(rows: DataFrame, clean: DataFrame, order: str = "src_line") -> DataFrame:
+    """Ids whose last landed row differs from their first one, with both rows' amount and status.
+
+    First and last rows are found by partial aggregation, so an id with many rows costs one row per
+    task. ``first_kept`` tells whether cleaning kept the first row.
+    """
+    cells = F.struct(*[c for c in rows.columns if c not in (order, "id")])
+    ends = rows.where("id IS NOT NULL").groupBy("id").agg(
+        F.count("*").alias("n_rows"), F.min_by(cells, order).alias("first"), F.max_by(cells, order).alias("last"))
+    changed = ends.where(~F.col("first").eqNullSafe(F.col("last")))
+    kept = clean.select(F.col("ID").alias("id"), F.lit(True).alias("_kept"))
+    return changed.join(kept, "id", "left").select(
+        "id", "n_rows", F.col("first.amount").alias("first_amount"), F.col("last.amount").alias("last_amount"),
+        F.col("first.tx_status").alias("first_status"), F.col("last.tx_status").alias("last_status"),
+        F.coalesce("_kept", F.lit(False)).alias("first_kept"))

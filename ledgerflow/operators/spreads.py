@@ -26,19 +26,23 @@ RECORD_SCHEMA = T.StructType([
 ])
 
 
-def poll_facts(polls: DataFrame) -> DataFrame:
+def poll_facts(polls: DataFrame, measures: dict | None = None) -> DataFrame:
     """Per landed row: the poll key, landing time, status and the parsed top of book.
 
-    Columns: ``book, poll_ts, landed_at, http_status, body_ok, n_bids, n_asks, bid, ask``.
+    Columns: ``book, poll_ts, landed_at, http_status, body_ok, n_bids, n_asks, bid, ask``, and one
+    per entry of ``measures``: a function of the full bid and ask lists, worked out here so that
+    the lists themselves are never shuffled.
     """
+    measures = measures or {}
     parsed = polls.select("book", "poll_ts", "landed_at", "http_status",
-                          B.parse_body("body").alias("_b"), F.col("body").isNotNull().alias("_has"))
+                          B.parse_body("body", amounts=bool(measures)).alias("_b"), F.col("body").isNotNull().alias("_has"))
     bids, asks = F.col("_b.payload.bids"), F.col("_b.payload.asks")
     return parsed.select(
         "book", "poll_ts", "landed_at", "http_status",
         (F.col("_has") & bids.isNotNull() & asks.isNotNull()).alias("body_ok"),
         F.size(bids).alias("n_bids"), F.size(asks).alias("n_asks"),
-        B.top_price(bids).alias("bid"), B.top_price(asks).alias("ask"))
+        B.top_price(bids).alias("bid"), B.top_price(asks).alias("ask"),
+        *[measure(bids, asks).alias(name) for name, measure in measures.items()])
 
 
 def first_landings(facts: DataFrame) -> DataFrame:
@@ -55,16 +59,18 @@ def is_usable_poll(df: DataFrame) -> F.Column:
             & (F.col("ask") != 0))
 
 
-def spread_records(polls: DataFrame, books=DEFAULT_BOOKS, keep_time: bool = True) -> DataFrame:
-    """One spread record per usable poll of a monitored book.
+def spread_records(polls: DataFrame, books=DEFAULT_BOOKS, keep_time: bool = True,
+                   measures: dict | None = None) -> DataFrame:
+    """One spread record per usable poll of a monitored book (``books=None``: of every book).
 
-    Columns: ``orderbook_timestamp, book, bid, ask, spread`` (+ ``poll_ts`` with ``keep_time``).
+    Columns: ``orderbook_timestamp, book, bid, ask, spread`` (+ ``poll_ts`` with ``keep_time``),
+    then the ``measures`` of :func:`poll_facts`.
     """
-    facts = poll_facts(polls.where(F.col("book").isin(*books)))
+    facts = poll_facts(polls if books is None else polls.where(F.col("book").isin(*books)), measures)
     polls1 = first_landings(facts)
     recs = polls1.where(is_usable_poll(polls1)).select(
         B.iso_micros("poll_ts").alias("orderbook_timestamp"), "book", "bid", "ask",
-        B.spread_pct(F.col("bid"), F.col("ask")).alias("spread"), "poll_ts")
+        B.spread_pct(F.col("bid"), F.col("ask")).alias("spread"), "poll_ts", *(measures or {}))
     recs = recs.where(F.col("spread").isNotNull())
     return recs if keep_time else recs.drop("poll_ts")
 
@@ -197,3 +203,60 @@ def alert_daily_counts(alerts: DataFrame) -> DataFrame:
     day = F.to_date(F.substring("orderbook_timestamp", 1, 10))
     return alerts.groupBy("book", "threshold", day.alias("day")).agg(
         F.count(F.lit(1)).alias("n_alerts"))
+
+
+def order_book_depth(polls: DataFrame, books=DEFAULT_BOOKS, band_pct: float = 1.0) -> DataFrame:
+    """Bid and ask volume within ``band_pct`` percent of the mid price, per spread record."""
+    def twice_mid(bids, asks):
+        return B.exact_number(F.get(bids, 0)["price"]) + B.exact_number(F.get(asks, 0)["price"])
+
+    records = spread_records(polls, books, measures={
+        "_bids": lambda bids, asks: B.side_depth(bids, twice_mid(bids, asks), band_pct),
+        "_asks": lambda bids, asks: B.side_depth(asks, twice_mid(bids, asks), band_pct)})
+    return records.select(
+        "orderbook_timestamp", "book", ((F.col("bid") + F.col("ask")) / F.lit(2.0)).alias("mid"),
+        F.col("_bids.volume").alias("bid_volume"), F.col("_asks.volume").alias("ask_volume"),
+        F.col("_bids.levels").alias("bid_levels"), F.col("_asks.levels").alias("ask_levels"))
+
+
+def market_order_cost(polls: DataFrame, books=DEFAULT_BOOKS, order_value: float = 100_000.0) -> DataFrame:
+    """What a market order of ``order_value`` would have got on each side of every record."""
+    records = spread_records(polls, books, measures={
+        "_buy": lambda bids, asks: B.market_order(asks, order_value, buy=True),
+        "_sell": lambda bids, asks: B.market_order(bids, order_value, buy=False)})
+    sides = F.array(*[F.struct(F.lit(side).alias("side"), F.col(f"_{side}").alias("order"))
+                      for side in ("buy", "sell")])
+    return records.select("orderbook_timestamp", "book", F.inline(sides)).select(
+        "orderbook_timestamp", "book", "side", "order.filled_value", "order.filled_amount",
+        "order.best_price",
+        F.try_divide("order.filled_value", "order.filled_amount").alias("avg_price"))
+
+
+def monitor_runs(polls: DataFrame, books=DEFAULT_BOOKS, max_gap_s: float = 5.0) -> DataFrame:
+    """The monitor's runs (ticks at most ``max_gap_s`` apart) and what each holds per book.
+
+    A tick is a poll time of any book. Downtime lies between runs; failed polls lie inside them.
+    """
+    def seconds(later, earlier):
+        return (F.unix_micros(later) - F.unix_micros(earlier)) / F.lit(1_000_000.0)
+
+    ticks = with_previous(polls.select("poll_ts").distinct(), [], "poll_ts", [])
+    starts = F.when(seconds("poll_ts", "prev_poll_ts") <= max_gap_s, F.lit(None)).otherwise(F.col("poll_ts"))
+    ticks = cumulative(ticks.withColumn("_start", starts), [], "poll_ts",
+                       maxes={"run_start": F.col("_start")}, bucket_seconds=86_400).select("poll_ts", "run_start")
+    runs = ticks.groupBy("run_start").agg(F.max("poll_ts").alias("run_end"), F.count("*").alias("n_ticks"))
+
+    firsts = first_landings(poll_facts(polls.where(F.col("book").isin(*books))))
+    usable = F.coalesce(is_usable_poll(firsts), F.lit(False))
+    marked = firsts.select("book", "poll_ts", F.when(usable, F.col("poll_ts")).alias("_record"))
+    records = with_previous(marked.where("_record IS NOT NULL").select("book", "poll_ts"), ["book"], "poll_ts", [])
+    polled = marked.join(records, ["book", "poll_ts"], "left").join(ticks, "poll_ts")
+    within = F.when(F.col("prev_poll_ts") >= F.col("run_start"), seconds("poll_ts", "prev_poll_ts"))
+    per_book = polled.groupBy("run_start", "book").agg(
+        F.count("*").alias("n_polls"), F.count("_record").alias("n_records"),
+        F.max(within).alias("longest_gap_s"))
+    every = runs.withColumn("book", F.explode(F.array(*[F.lit(b) for b in books])))
+    none = F.lit(0).cast("long")
+    return every.join(per_book, ["run_start", "book"], "left").select(
+        "run_start", "book", "run_end", "n_ticks", F.coalesce("n_polls", none).alias("n_polls"),
+        F.coalesce("n_records", none).alias("n_records"), "longest_gap_s")

@@ -27,6 +27,8 @@ BATCH_JOBS = [
     "uppercased_deposit_rows", "deposit_currency_members", "landed_activity_rows",
     "transfer_currency_members", "poll_quotes", "named_activity",
     "staged_deposit_rows", "deposit_step_snapshots",
+    "order_book_depth", "market_order_cost", "monitor_runs", "transaction_value_mxn",
+    "transaction_corrections",
 ]
 
 
