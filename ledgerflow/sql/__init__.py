@@ -136,6 +136,7 @@ SAME_AS = {
     "spread_alert_stream": "spread_alerts",
     "spread_10min_stream": "spread_10min_batches",
     "staged_deposit_rows": "typed_deposit_rows",
+    "user_rows_stream": "dim_users",
 }
 
 _PROFILE_COLUMNS = {
