@@ -318,6 +318,11 @@ def star_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
                                   ("raw_rows", "clean_rows", "fact_rows", "unresolved")])
 
 
+def member_usage(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Dimension members with their ids and fact rows, to compare the star before and after a load."""
+    return A.member_usage(ensure_star(spark, source_dir))
+
+
 def orphan_activity_users(spark: SparkSession, source_dir: str) -> DataFrame:
     """Fact user ids missing from the users dimension, with their activity counts."""
     return A.orphan_activity_users(ensure_star(spark, source_dir))

@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ledgerflow.operators.series import cumulative
-from ledgerflow.operators.sets import exclusive_members
+from ledgerflow.operators.sets import exclusive_members, union_by_name
+from ledgerflow.plans.star import VALUE_DIMENSIONS
 
 DEFAULT_DAY = "2024-03-15"
 MONEY = T.DecimalType(38, 8)
@@ -439,3 +440,16 @@ def corrected_rows(rows: DataFrame, clean: DataFrame, order: str = "src_line") -
         "id", "n_rows", F.col("first.amount").alias("first_amount"), F.col("last.amount").alias("last_amount"),
         F.col("first.tx_status").alias("first_status"), F.col("last.tx_status").alias("last_status"),
         F.coalesce("_kept", F.lit(False)).alias("first_kept"))
+
+
+def member_usage(mart) -> DataFrame:
+    """Every member of the value dimensions with its id and the fact rows that carry it."""
+    keys = F.array(*[F.struct(F.lit(d.table).alias("dimension"), F.col(d.key_column).alias("id"))
+                     for d in VALUE_DIMENSIONS])
+    used = mart.fact.select(F.inline(keys)).where("id IS NOT NULL").groupBy("dimension", "id").agg(
+        F.count("*").alias("fact_rows"))
+    members = union_by_name(*[mart.dim(d.table).select(
+        F.lit(d.table).alias("dimension"), F.col(d.value_column).alias("member"), F.col("ID").alias("id"))
+        for d in VALUE_DIMENSIONS])
+    return members.join(used, ["dimension", "id"], "left").select(
+        "dimension", "member", "id", F.coalesce("fact_rows", F.lit(0).cast("long")).alias("fact_rows"))

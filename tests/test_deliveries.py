@@ -29,6 +29,8 @@ def test_new_delivery_is_loaded(spark, data_root, scratch):
     assert after.keys() - before.keys() == {10**9}
     grown = {tuple(r) for r in jobs.dim_currency(spark, folder).collect()}
     assert ids < grown and len(grown) == len(ids) + 1
+    used = jobs.member_usage(spark, folder).where("dimension = 'EVENT_NAME_DIM'").agg(F.sum("fact_rows")).first()[0]
+    assert used == jobs.fact_user_activities(spark, folder).count()
     assert jobs.fact_daily_append(spark, folder).count() == dated + 1
     assert jobs.fact_daily_append(spark, folder).count() == dated + 1
 
