@@ -3,8 +3,9 @@
 Two codebooks, one for each half of the vectors, span a grid of cells. Every vector lies in one cell and
 looks for neighbours in the cells nearest to it, taken in the order of the summed distances of both
 halves. How many cells that takes is measured: brute force finds the neighbours of some vectors,
-and cells are visited until the target share of those neighbours is reached. Cosines are then
-computed in double precision.
+and cells are visited until the target share of those neighbours is reached. Each of these vectors
+counts the same and exact copies count once, so a large group of copies doesn't decide for the
+others. Cosines are then computed in double precision.
 """
 
 from __future__ import annotations
@@ -13,14 +14,15 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerflow.llm.blocks import stored
 from ledgerflow.llm.components import components
 
 CODEBOOK_SAMPLE = 10_000
-PROBE_SAMPLE = 400
+PROBE_SAMPLE = 2_000
+LEAST_PROBES = 50  # with neighbours; fewer say too little
 TARGET_RECALL = 0.999
 CELL_ROWS = 32  # vectors per cell on average
 BLOCK = 1024
@@ -92,35 +94,65 @@ def _units(vectors: DataFrame) -> DataFrame:
                   .mapInArrow(scale, f"vec_id {kind}, unit binary"), "units")
 
 
-def _sample(units: DataFrame, rows: int, most: int) -> np.ndarray:
-    draw = F.pmod(F.xxhash64("vec_id", F.lit(most)), F.lit(1 << 20)) < int(min(1, most / rows) * (1 << 20))
-    found = units.where(draw).select("unit").toArrow()["unit"].combine_chunks()
-    return _matrix(found) if len(found) else _matrix(units.limit(1).toArrow()["unit"].combine_chunks())
+def _drawn(key: str, rows: int, most: int) -> Column:
+    """Condition that draws about ``most`` of ``rows`` values of ``key``."""
+    return F.pmod(F.xxhash64(key, F.lit(most)), F.lit(1 << 40)) < int(min(1, most / rows) * (1 << 40))
+
+
+def _sample(units: DataFrame, drawn: DataFrame) -> np.ndarray:
+    found = drawn.select("unit").toArrow()["unit"].combine_chunks()
+    return _matrix(found) if len(found) else _matrix(units.limit(1).select("unit").toArrow()["unit"].combine_chunks())
+
+
+def _ranks(order: np.ndarray, probe: np.ndarray, cell: np.ndarray) -> np.ndarray:
+    """At which visit each probe reaches the cell; the last one if it never does."""
+    visited = order[probe] == cell[:, None]
+    return np.where(visited.any(1), visited.argmax(1) + 1, order.shape[1])
+
+
+def _visits(probe: np.ndarray, rank: np.ndarray, n: np.ndarray) -> int:
+    """Visits that reach the target share of neighbours, on average over the probes that have any."""
+    share = np.cumsum(np.bincount(rank, n / np.bincount(probe, n)[probe]))
+    return int(np.searchsorted(share, TARGET_RECALL * share[-1]))
 
 
 def _build(units: DataFrame, rows: int, least: float) -> MultiIndex:
     """Fit the codebooks on a sample and measure how many cells must be visited."""
-    index = MultiIndex(_sample(units, rows, CODEBOOK_SAMPLE), rows)
-    probes = _sample(units, rows, PROBE_SAMPLE)
-    sent = units.sparkSession.sparkContext.broadcast((index, probes))
-
-    def ranks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        index, probes = sent.value
-        total = len(index.books[0]) * len(index.books[1])
-        order = index.cells(probes, min(total, 1024))
+    index = MultiIndex(_sample(units, units.where(_drawn("vec_id", rows, CODEBOOK_SAMPLE))), rows)
+    kinds = units.agg(F.approx_count_distinct("unit")).first()[0]
+    probes = _sample(units, units.where(_drawn("unit", kinds, PROBE_SAMPLE)).select("unit").distinct())
+    depth = min(len(index.books[0]) * len(index.books[1]), 1024)
+    order = np.concatenate([index.cells(probes[i:i + 200], depth) for i in range(0, len(probes), 200)])
+    sent = units.sparkSession.sparkContext.broadcast((index, probes, order.astype(np.int32)))
+
+    def meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        index, probes, order = sent.value
         for batch in batches:
-            for start in range(0, batch.num_rows, 4 * BLOCK):
-                x = _matrix(batch.column("unit").slice(start, 4 * BLOCK))
+            for start in range(0, batch.num_rows, BLOCK):
+                x = _matrix(batch.column("unit").slice(start, BLOCK))
                 probe, row = np.nonzero(probes @ x.T >= least)
-                visited = order[probe] == index.cells(x[row], 1)
-                rank = np.where(visited.any(1), visited.argmax(1) + 1, order.shape[1])
-                found, count = np.unique(rank, return_counts=True)
-                yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(count)], names=["rank", "n"])
-
-    found = sorted(units.select("unit").mapInArrow(ranks, "rank long, n long").groupBy("rank")
-                   .agg(F.sum("n")).collect())
-    reached = np.cumsum([n for _, n in found])
-    index.visits = int(found[int(np.searchsorted(reached, TARGET_RECALL * reached[-1]))][0])
+                pairs, count = np.unique(probe << 32 | index.cells(x, 1)[row, 0], return_counts=True)
+                probe = pairs >> 32
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(probe), pa.array(_ranks(order, probe, pairs & 0xFFFFFFFF)), pa.array(count)],
+                    names=["probe", "rank", "n"])
+
+    found = (units.select("unit").distinct().mapInArrow(meet, "probe long, rank long, n long")
+             .groupBy("probe", "rank").agg(F.sum("n").alias("n")).toArrow())
+    probe, rank, n = (found[c].to_numpy() for c in ("probe", "rank", "n"))
+    n = n - (rank == 1)  # every probe meets itself in its own cell
+    probe, rank, n = probe[n > 0], rank[n > 0], n[n > 0]
+    if len(np.unique(probe)) < LEAST_PROBES:
+        # Neighbours as far away as a link allows, in random directions, stand in for those missing.
+        away = np.random.default_rng(7).normal(size=probes.shape)
+        away -= (away * probes).sum(1, keepdims=True) * probes
+        away /= np.sqrt(np.square(away).sum(1, keepdims=True))
+        made = least * probes + np.sqrt(max(0, 1 - least * least)) * away
+        extra = np.arange(len(probes))
+        probe, rank, n = (np.concatenate(x) for x in (
+            (probe, extra + len(probes)), (rank, _ranks(order, extra, index.cells(made, 1)[:, 0])),
+            (n, np.ones(len(probes), np.int64))))
+    index.visits = _visits(probe, rank, n)
     return index
 
 

@@ -94,3 +94,14 @@ def test_near_vectors(spark):
     assert all(found[600 + i].n_links == 0 and found[600 + i].kept for i in range(6))
     assert found[607].component_id == 606
     assert near_vectors(table.limit(0)).count() == 0
+
+
+def test_a_large_group_of_copies_hides_no_other_links(spark):
+    rng = np.random.default_rng(11)
+    unit = lambda x: x / np.linalg.norm(x, axis=1, keepdims=True)
+    one = unit(rng.normal(size=(1500, 64)))
+    x = np.concatenate([one, unit(one + 0.3 * unit(rng.normal(size=one.shape))), np.repeat(one[:1], 1500, 0)])
+    table = spark.createDataFrame([(i, v) for i, v in enumerate(x.tolist())], "vec_id long, embedding array<double>")
+    links = {r.vec_id: r.n_links for r in near_vectors(table).collect()}
+    assert links[0] == 1501
+    assert sum(links[i] for i in range(1, 1500)) >= 0.99 * 1499
