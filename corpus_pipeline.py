@@ -1,7 +1,8 @@
 """From raw documents to token ids: the corpus operators in their production order.
 
 Each stage takes the documents that the one before it kept, and its decisions take effect: documents
-are dropped, or lose the passages that repeat. The last stage returns token ids.
+are dropped, or lose the passages that repeat. The last stage returns token ids. Rows may share a
+``doc_id``: those with equal texts are one document, and one of them is kept; others are judged apart.
 """
 
 from __future__ import annotations
@@ -17,38 +18,71 @@ from ledgerflow.llm.passages import remove_repeats
 from ledgerflow.llm.tiling import benchmark_leaks
 
 LEAST_LANGUAGE_SCORE = 0.25
+GIVEN_ID = "given_doc_id"
+
+
+def _own_ids(docs: DataFrame) -> DataFrame:
+    """Documents with an id for each text, in the order of the given ids.
+
+    Where given ids repeat, a hash of the text is appended to them, and the given id stays in a
+    column of its own.
+    """
+    if docs.groupBy("doc_id").count().where("count > 1").isEmpty():
+        return docs
+    return docs.withColumn(GIVEN_ID, F.col("doc_id")).withColumn("doc_id", F.expr(
+        "CAST(CAST(doc_id AS DECIMAL(19, 0)) * 4611686018427387904BD + shiftrightunsigned(xxhash64(text), 2)"
+        " AS DECIMAL(38, 0))"))
+
+
+def _given_ids(docs: DataFrame) -> DataFrame:
+    return docs.withColumn("doc_id", F.col(GIVEN_ID)).drop(GIVEN_ID) if GIVEN_ID in docs.columns else docs
+
+
+def _one_row_each(docs: DataFrame) -> DataFrame:
+    """One row for each of the ids that ``_own_ids`` gave; only rows that repeat are shuffled whole."""
+    if GIVEN_ID not in docs.columns:
+        return docs
+    again = stored(docs.groupBy("doc_id").count().where("count > 1").select("doc_id"), "repeated")
+    first = docs.join(again, "doc_id", "left_semi").select(docs.columns).groupBy("doc_id").agg(
+        F.min(F.struct(*docs.columns)).alias("row")).select("row.*")
+    return docs.join(again, "doc_id", "left_anti").select(docs.columns).unionByName(first)
 
 
 def _without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
     """Documents without the rejected ones; those are written first, so that their size is known."""
-    return docs.join(stored(rejected.select("doc_id").distinct(), "rejected"), "doc_id", "left_anti").select(docs.columns)
+    rejected = stored(rejected.select("doc_id").distinct(), "rejected")
+    return _given_ids(docs.join(rejected, "doc_id", "left_anti").select(docs.columns))
 
 
 def known_language(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """Drop documents without letters or in no language that the labelled documents are in."""
-    found = predict_languages(docs, learn_languages(docs))
-    return _without(docs, found.where((F.col("lang_pred") == "und") | (F.col("score") < LEAST_LANGUAGE_SCORE)))
+    own = _own_ids(docs)
+    found = predict_languages(own, learn_languages(docs))
+    return _without(own, found.where((F.col("lang_pred") == "und") | (F.col("score") < LEAST_LANGUAGE_SCORE)))
 
 
 def one_of_each(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """Keep one document of every group of near-copies."""
-    return _without(docs, near_copies(docs, percent=80).where(~F.col("kept")))
+    own = _one_row_each(_own_ids(docs))
+    return _without(own, near_copies(own, percent=80).where(~F.col("kept")))
 
 
 def first_passages(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """Remove passages that stand in an earlier document; documents left without text go."""
-    rest = remove_repeats(docs, whole_characters=True).where("n_removed > 0").select(
+    own = _one_row_each(_own_ids(docs))
+    rest = remove_repeats(own, whole_characters=True).where("n_removed > 0").select(
         "doc_id", F.col("kept").cast("string").alias("rest"))
     text = F.coalesce("rest", "text")
-    changed = docs.join(rest, "doc_id", "left").where(F.col("rest").isNull() | (F.trim("rest") != ""))
-    return changed.withColumns({
+    changed = own.join(rest, "doc_id", "left").where(F.col("rest").isNull() | (F.trim("rest") != ""))
+    return _given_ids(changed.withColumns({
         "text": text, "n_chars": F.when(F.col("rest").isNull(), F.col("n_chars")).otherwise(
-            F.length("rest")).cast(docs.schema["n_chars"].dataType)}).select(docs.columns)
+            F.length("rest")).cast(docs.schema["n_chars"].dataType)}).select(own.columns))
 
 
 def no_benchmarks(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """Drop documents that hold a benchmark item."""
-    return _without(docs, benchmark_leaks(docs, spark.read.parquet(f"{source_dir}/benchmark.parquet")))
+    own = _own_ids(docs)
+    return _without(own, benchmark_leaks(own, spark.read.parquet(f"{source_dir}/benchmark.parquet")))
 
 
 def token_ids(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:

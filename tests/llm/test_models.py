@@ -79,3 +79,26 @@ def test_pipeline(spark, data_root):
     rows = corpus_pipeline.run(spark, folder).collect()
     assert 0.7 * len(docs) < len(rows) < len(docs)
     assert all(len(r.token_ids) == r.n_tokens and len(r.text) <= len(docs[r.doc_id]) for r in rows)
+
+
+def test_pipeline_stages_with_repeated_ids(spark, data_root, texts):
+    import corpus_pipeline
+    words = texts[16].split()
+    folder = f"{data_root}/sf0.001"
+    items = [r.text for r in spark.read.parquet(f"{folder}/benchmark.parquet").collect()]
+    text, other, third, longer = (" ".join(words[a:b]) for a, b in ((0, 60), (60, 120), (120, 180), (120, 400)))
+    rows = [(7, text), (7, text), (7, other), (8, third), (8, longer), (9, None), (9, None)]
+    table = lambda rows: spark.createDataFrame(
+        [(i, t, "en", "s", len(t or "")) for i, t in rows], "doc_id long, text string, lang string, source string, n_chars long")
+    found = lambda stage, rows: sorted(((r.doc_id, r.text or "") for r in stage(spark, table(rows), folder).collect()))
+    once = sorted({(i, t or "") for i, t in rows})
+    assert found(corpus_pipeline.one_of_each, rows) == once
+    rest = found(corpus_pipeline.first_passages, rows)
+    assert [i for i, _ in rest if i != 8] == [7, 7, 9] and {(7, text), (7, other)} < set(rest)
+    assert sum(t.count(third) for _, t in rest) == 1
+    assert found(corpus_pipeline.no_benchmarks, [(7, text), (7, items[0])]) == [(7, text)]
+    docs = spark.read.parquet(f"{folder}/documents.parquet").where("lang = 'en'")
+    known = corpus_pipeline.known_language(spark, docs, folder).first()
+    odd = docs.where(docs.doc_id == known.doc_id).withColumn("text", docs.doc_id.cast("string"))
+    kept = corpus_pipeline.known_language(spark, docs.unionByName(odd), folder).where(f"doc_id = {known.doc_id}")
+    assert [r.text for r in kept.collect()] == [known.text]
