@@ -5,7 +5,9 @@ corpus at once isn't possible, so each 100-byte string is first filed under its
 hash among the 32-byte strings inside it. Equal strings have equal anchors, and neighbours mostly
 share one, so a text falls into a few spans, each filed once. Anchors that occur only once are dropped.
 The spans of the others are compared by anchor: their 100-byte strings are sorted by content, in
-document order where that is equal, so all but the first of equal strings are repeats.
+document order where that is equal, so all but the first of equal strings are repeats. A short phrase
+in very many texts gives its anchor more spans than a task can hold; their strings become rows, and
+Spark finds the first of equal ones.
 """
 
 from __future__ import annotations
@@ -119,17 +121,22 @@ def _spans(docs: DataFrame, shared: DataFrame) -> DataFrame:
         cut, f"anchor long, doc_id {kind}, start long, end long, span binary")
 
 
-def repeats(texts: list[bytes], length: int = LENGTH) -> tuple[np.ndarray, np.ndarray]:
-    """Starts of all strings of ``length`` bytes in the texts, and whether each also starts earlier.
-
-    The texts' order is the order of their places. The starts count the texts laid end to end.
-    """
+def _strings(texts: list[bytes], length: int = LENGTH) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """All strings of ``length`` bytes: starts in the texts laid end to end, text numbers and hashes."""
     flat = np.frombuffer(b"".join(texts), np.uint8)
     sizes = np.array([len(t) for t in texts], np.int64)
     ends = np.cumsum(sizes)
     count = np.maximum(0, sizes - length + 1)
     starts = np.arange(count.sum()) + np.repeat(ends - sizes - np.cumsum(count) + count, count)
-    codes = range_hash(prefix_hash(flat), starts, starts + length)
+    return starts, np.repeat(np.arange(len(texts)), count), range_hash(prefix_hash(flat), starts, starts + length)
+
+
+def repeats(texts: list[bytes], length: int = LENGTH) -> tuple[np.ndarray, np.ndarray]:
+    """Starts of all strings of ``length`` bytes in the texts, and whether each also starts earlier.
+
+    The texts' order is the order of their places. The starts count the texts laid end to end.
+    """
+    starts, _, codes = _strings(texts, length)
     # Only strings that occur twice need an order.
     found = np.sort(codes)
     twice = np.unique(found[1:][found[1:] == found[:-1]])
@@ -174,11 +181,34 @@ def _repeated(spans: DataFrame) -> DataFrame:
             yield flush(pa.Table.from_batches(held))
 
     kind = spans.schema["doc_id"].dataType.simpleString()
-    return (spans.where("span IS NOT NULL").repartition("anchor").sortWithinPartitions("anchor", "doc_id", "start")
+    return (spans.repartition("anchor").sortWithinPartitions("anchor", "doc_id", "start")
             .select("anchor", "doc_id", "start", "span")
             .mapInArrow(compare, f"doc_id {kind}, start long, end long"))
 
 
+def _repeated_rows(spans: DataFrame) -> DataFrame:
+    """The ranges of ``_repeated``, one per string, without holding an anchor's spans in one task."""
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in blocks_of(batches, "span", 1_000_000):
+            texts = block.column("span").to_pylist()
+            starts, row, codes = _strings(texts)
+            sizes = np.array([len(t) for t in texts])
+            place = starts - (np.cumsum(sizes) - sizes - block.column("start").to_numpy())[row]
+            yield pa.RecordBatch.from_arrays(
+                [block.column("anchor").take(pa.array(row)), pa.array(codes.view(np.int64)),
+                 block.column("doc_id").take(pa.array(row)), pa.array(place)],
+                names=["anchor", "code", "doc_id", "start"])
+
+    kind = spans.schema["doc_id"].dataType.simpleString()
+    strings = spans.select("anchor", "doc_id", "start", "span").mapInArrow(
+        cut, f"anchor long, code long, doc_id {kind}, start long")
+    place = F.struct("doc_id", "start")
+    first = stored(strings.groupBy("anchor", "code").agg(F.min(place).alias("first"), F.count("*").alias("n"))
+                   .where("n > 1").drop("n"), "first")
+    return strings.join(first, ["anchor", "code"]).where(place > F.col("first")).select(
+        "doc_id", "start", (F.col("start") + LENGTH).alias("end"))
+
+
 def repeated_passages(docs: DataFrame) -> DataFrame:
     """Byte ranges of each document that repeat an earlier string of 100 bytes or more.
 
@@ -191,7 +221,14 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
     wanted = anchors.select("doc_id", "anchor").join(shared, "anchor").groupBy("doc_id").agg(
         F.collect_list("anchor").alias("anchors"))
     spans = stored(_spans(texts, wanted), "spans")
-    ranges = _repeated(spans).unionByName(spans.where("span IS NULL").select("doc_id", "start", "end"))
+    ranges = spans.where("span IS NULL").select("doc_id", "start", "end")
+    filed = spans.where("span IS NOT NULL")
+    large = stored(filed.groupBy("anchor").agg(F.sum(F.col("end") - F.col("start")).alias("size"))
+                   .where(F.col("size") > BATCH_BYTES).select("anchor"), "large")
+    if not large.isEmpty():  # few, as each has megabytes
+        ranges = ranges.unionByName(_repeated_rows(filed.join(F.broadcast(large), "anchor", "left_semi")))
+        filed = filed.join(F.broadcast(large), "anchor", "left_anti")
+    ranges = ranges.unionByName(_repeated(filed))
     return ranges.groupBy("doc_id").agg(F.collect_list(F.struct("start", "end")).alias("ranges"))
 
 

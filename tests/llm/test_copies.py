@@ -6,6 +6,7 @@ import re
 
 import numpy as np
 
+from ledgerflow.llm import passages
 from ledgerflow.llm.near_copies import near_copies
 from ledgerflow.llm.passages import remove_repeats
 from ledgerflow.llm.tiling import benchmark_leaks, tiles
@@ -40,7 +41,7 @@ def test_near_copies(docs, no_docs, texts):
     assert near_copies(no_docs).count() == 0
 
 
-def test_repeated_passages(docs, no_docs, texts):
+def _without_repeats(texts) -> dict:
     seen, want = set(), {}
     for key in sorted(texts):
         data = (texts[key] or "").encode()
@@ -51,13 +52,38 @@ def test_repeated_passages(docs, no_docs, texts):
             seen.add(data[i:i + 100])
         want[key] = (len(data), sum(gone), len([run for run in bytes(gone).split(b"\0") if run]),
                      bytes(b for b, g in zip(data, gone) if not g))
-    found = {r.doc_id: (r.n_bytes, r.n_removed, r.n_spans, bytes(r.kept)) for r in remove_repeats(docs).collect()}
-    assert found == want
+    return want
+
+
+def _removed(docs) -> dict:
+    return {r.doc_id: (r.n_bytes, r.n_removed, r.n_spans, bytes(r.kept)) for r in remove_repeats(docs).collect()}
+
+
+def test_repeated_passages(docs, no_docs, texts):
+    assert _removed(docs) == _without_repeats(texts)
     for row in remove_repeats(docs, whole_characters=True).collect():
         bytes(row.kept).decode()
     assert remove_repeats(no_docs).count() == 0
 
 
+def test_a_phrase_in_many_texts_is_not_held_in_one_task(spark, texts, monkeypatch):
+    words, compare = texts[16].split(), passages.repeats
+
+    def bounded(texts):
+        assert sum(map(len, texts)) <= 50_000
+        return compare(texts)
+
+    monkeypatch.setattr(passages, "BATCH_BYTES", 20_000)
+    monkeypatch.setattr(passages, "repeats", bounded)
+    phrase = " ".join(words[:16])
+    around = lambda i: (" ".join(words[100 + 20 * i:120 + 20 * i]), " ".join(words[15_000 + 20 * i:15_020 + 20 * i]))
+    # Every third text also goes on like one of nine others, so some longer strings repeat.
+    many = {i: f"{around(i)[0]} {phrase} {around(i % 9 if i % 3 == 0 else i)[1]}" for i in range(700)}
+    want = _without_repeats(many)
+    assert sum(n for _, n, _, _ in want.values()) > 10_000
+    assert _removed(spark.createDataFrame(list(many.items()), "doc_id long, text string").repartition(6)) == want
+
+
 def test_tiles_cover_reordered_passages():
     words = np.arange(100, 140, dtype=np.uint64)
     assert sorted(tiles(words, np.concatenate([words[20:], words[:20]]))) == [(0, 20, 20), (20, 0, 20)]
