@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerflow.llm.byte_pairs import encoding_digests
+from ledgerflow.llm.divergence import source_divergence
 from ledgerflow.llm.grades import grade_texts, learn_grades, rate
+from ledgerflow.llm.language_model import held_out_scores
 from ledgerflow.llm.languages import held_out_languages
 from ledgerflow.llm.near_copies import near_copies
 from ledgerflow.llm.passages import repeat_digests
@@ -13,6 +15,7 @@ from ledgerflow.llm.prefix_tokens import count_tokens
 from ledgerflow.llm.shards import sharding_plan
 from ledgerflow.llm.tiling import benchmark_leaks
 from ledgerflow.llm.vectors import near_vectors
+from ledgerflow.llm.whitening import whitened_vectors
 
 
 def _table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
@@ -63,3 +66,18 @@ def document_grades(spark: SparkSession, source_dir: str) -> DataFrame:
 def document_shards(spark: SparkSession, source_dir: str) -> DataFrame:
     """Forty shards of nearly equal bytes for all documents."""
     return sharding_plan(_table(spark, source_dir, "documents"), shards=40)
+
+
+def document_scores(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Log probability of every document under a language model and under plain word counts."""
+    return held_out_scores(_table(spark, source_dir, "documents"))
+
+
+def embedding_components(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The first 32 whitened coordinates of every embedding."""
+    return whitened_vectors(_table(spark, source_dir, "embeddings"))
+
+
+def document_source_divergence(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How far the sources of each language differ, and the words that mark each source."""
+    return source_divergence(_table(spark, source_dir, "documents"))

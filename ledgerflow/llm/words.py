@@ -49,15 +49,15 @@ def range_hash(running: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.nd
     return mix((running[end] - running[start]) * _powers_to(len(running))[1][start])
 
 
-def word_hashes(data: np.ndarray, offsets: np.ndarray, breaks: np.ndarray = WHITE_SPACE,
-                ) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of all words of texts laid end to end, A-Z as a-z, and each text's first word.
+def word_ranges(data: np.ndarray, offsets: np.ndarray, breaks: np.ndarray = WHITE_SPACE,
+                ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Where the words of texts laid end to end begin and end, and each text's first word.
 
-    ``offsets`` has where each text begins and, last, where the last one ends; so does the second
+    ``offsets`` has where each text begins and, last, where the last one ends; so does the third
     result for words.
     """
     if not len(data):
-        return np.zeros(0, np.uint64), np.zeros(len(offsets), np.int64)
+        return np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(len(offsets), np.int64)
     inside = ~breaks[data]
     begin = inside.copy()
     begin[1:] &= ~inside[:-1]
@@ -67,8 +67,14 @@ def word_hashes(data: np.ndarray, offsets: np.ndarray, breaks: np.ndarray = WHIT
     stop[:-1] &= ~inside[1:]
     stop[firsts[1:] - 1] = inside[firsts[1:] - 1]
     starts = np.flatnonzero(begin)
-    words = range_hash(prefix_hash(LOWER[data]), starts, np.flatnonzero(stop) + 1)
-    return words, np.searchsorted(starts, offsets)
+    return starts, np.flatnonzero(stop) + 1, np.searchsorted(starts, offsets)
+
+
+def word_hashes(data: np.ndarray, offsets: np.ndarray, breaks: np.ndarray = WHITE_SPACE,
+                ) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of all words of :func:`word_ranges`, A-Z as a-z, and each text's first word."""
+    starts, ends, firsts = word_ranges(data, offsets, breaks)
+    return range_hash(prefix_hash(LOWER[data]), starts, ends), firsts
 
 
 def shingle_hashes(words: np.ndarray, n: int = 5) -> np.ndarray:
