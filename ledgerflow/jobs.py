@@ -29,6 +29,7 @@ from ledgerflow.plans import increments as I
 from ledgerflow.plans import monitor as M
 from ledgerflow.plans import star as ST
 from ledgerflow.session import configure, warehouse_dir
+from ledgerflow.sources.files import list_files
 from ledgerflow.sources.landing import TableLanding, parse_landed
 from ledgerflow.sources.rules import rule_for
 from ledgerflow.sources.warehouse import Warehouse
@@ -60,54 +61,56 @@ def rules(spark: SparkSession, source_dir: str) -> DataFrame:
     return source_table(spark, source_dir, "load_rules")
 
 
-def delivery(spark: SparkSession, source_dir: str) -> str:
-    """What tells one delivery of the landed inputs from another: file names, sizes and times."""
-    inputs = "user_rows,deposit_rows,withdrawal_rows,event_rows,load_rules,landed_files"
-    files = (spark.read.format("binaryFile").option("recursiveFileLookup", "true")
-             .load(f"{source_dir.rstrip('/')}/{{{inputs}}}.parquet"))
-    mark = F.xxhash64("path", "length", "modificationTime").cast("decimal(38,0)")
-    return "-".join(map(str, files.agg(F.count("*"), F.sum(mark)).first()))
+LANDED = ("user_rows", "deposit_rows", "withdrawal_rows", "event_rows", "load_rules", "landed_files")
 
 
-def _loaded(wh: Warehouse, name: str) -> str | None:
-    """The delivery (or run) that a stored result was made from."""
-    return wh.read("meta", name).first()["made_from"] if wh.exists("meta", name) else None
+def delivery(spark: SparkSession, source_dir: str) -> str:
+    """What tells one delivery of the landed inputs from another: file names, sizes and times."""
+    files = list_files(spark, f"{source_dir.rstrip('/')}/{{{','.join(LANDED)}}}.parquet")
+    return hashlib.sha1(repr(files).encode()).hexdigest()
 
 
-def load_clean(spark: SparkSession, source_dir: str) -> Warehouse:
-    """Run the cleaning load: replaces the raw and clean tables of this source folder."""
+def load_clean(spark: SparkSession, source_dir: str, into: Warehouse | None = None) -> Warehouse:
+    """Run the cleaning load: replaces the raw and clean tables of this source folder together."""
     wh = workspace(spark, source_dir)
     made_from, run_id = delivery(spark, source_dir), uuid.uuid4().hex
-    outcome = E.run_etl(spark, landing(spark, source_dir), rules(spark, source_dir), wh,
-                        run_id=run_id)
-    wh.replace(outcome, "audit", "ETL_OUTCOME")
-    wh.replace(spark.createDataFrame([(run_id, made_from)], "run_id string, made_from string"),
-               "meta", "ETL_RUN")
+    with (into or wh).unit() as unit:
+        outcome = E.run_etl(spark, landing(spark, source_dir), rules(spark, source_dir), unit,
+                            run_id=run_id, log_to=wh)
+        unit.replace(outcome, "audit", "ETL_OUTCOME")
+        unit.mark(clean_from=made_from, clean_run=run_id)
     return wh
 
 
 def ensure_clean(spark: SparkSession, source_dir: str) -> Warehouse:
     """The warehouse of this source folder, loaded again if the landed files have changed."""
     wh = workspace(spark, source_dir)
-    if _loaded(wh, "ETL_RUN") != delivery(spark, source_dir):
+    if wh.marks().get("clean_from") != delivery(spark, source_dir):
         load_clean(spark, source_dir)
     return wh
 
 
 def load_star(spark: SparkSession, source_dir: str) -> Warehouse:
-    """Build the star schema: new dimension members are added, the fact is replaced."""
-    wh = ensure_clean(spark, source_dir)
-    run_id = wh.read("meta", "ETL_RUN").first()["run_id"]
-    counts = ST.star_build(wh)
-    wh.replace(spark.createDataFrame(counts, "table_name string, row_count bigint"), "audit", "MART_ROWS")
-    wh.replace(spark.createDataFrame([(run_id,)], "made_from string"), "meta", "STAR_BUILD")
+    """Build the star schema: new dimension members are added, the fact is replaced.
+
+    If the landed files have changed, they are cleaned first; readers then get the new clean tables and
+    the new star at once, or keep the old ones if the load fails.
+    """
+    wh = workspace(spark, source_dir)
+    with wh.unit() as unit:
+        if unit.marks().get("clean_from") != delivery(spark, source_dir):
+            load_clean(spark, source_dir, unit)
+        counts = ST.star_build(unit)
+        unit.replace(spark.createDataFrame(counts, "table_name string, row_count bigint"), "audit", "MART_ROWS")
+        unit.mark(star_from=unit.marks()["clean_run"])
     return wh
 
 
 def ensure_star(spark: SparkSession, source_dir: str) -> ST.Mart:
     """The star schema of this source folder, built again after each new cleaning run."""
-    wh = ensure_clean(spark, source_dir)
-    if _loaded(wh, "STAR_BUILD") != wh.read("meta", "ETL_RUN").first()["run_id"]:
+    wh = workspace(spark, source_dir)
+    marks = wh.marks()
+    if marks.get("clean_from") != delivery(spark, source_dir) or marks.get("star_from") != marks["clean_run"]:
         load_star(spark, source_dir)
     return ST.Mart(wh)
 
@@ -183,9 +186,15 @@ def etl_run(spark: SparkSession, source_dir: str) -> DataFrame:
 def clean_step_audit(spark: SparkSession, source_dir: str) -> DataFrame:
     """Audit rows of the cleaning load: one per table and executed step, with rows produced."""
     wh = ensure_clean(spark, source_dir)
-    run = wh.read("meta", "ETL_RUN").select("run_id")
-    audit = wh.read("audit", "STEP_AUDIT").where("status <> 'start'").join(run, "run_id", "left_semi")
-    return audit.select("table_name", "step_no", "step", "status", "message", "row_count")
+    ended = wh.read("audit", E.RUN_LOG).where((F.col("run_id") == wh.marks()["clean_run"]) & (F.col("status") == "end"))
+    return ended.select("table_name", "step_no", "step", F.lit("ok").alias("status"), "message", "row_count")
+
+
+def last_run_log(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The log of the latest cleaning run, failed or not: a row as each step began, and as it ended or failed."""
+    log = workspace(spark, source_dir).read("audit", E.RUN_LOG)
+    last = log.select(F.max_by("run_id", "logged_at").alias("run_id"))
+    return log.join(last, "run_id", "left_semi").select("table_name", "step_no", "step", "status", "message")
 
 
 def clean_rejects(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -265,8 +274,7 @@ def mart_csv_export(spark: SparkSession, source_dir: str) -> DataFrame:
     mart = ensure_star(spark, source_dir)
     rows = []
     for table in ST.MART_TABLES:
-        path = mart.wh.path("export", table)
-        df = spark.read.option("header", True).csv(path)
+        df = spark.read.option("header", True).csv(mart.wh.exported(table))
         rows.append(df.agg(F.lit(table).alias("table_name"),
                            F.count(F.lit(1)).alias("row_count"),
                            F.lit(",".join(df.columns)).alias("header")))
@@ -288,6 +296,11 @@ def fact_daily_append(spark: SparkSession, source_dir: str) -> DataFrame:
     return I.fact_by_day(wh)
 
 
+def append_delivery(spark: SparkSession, source_dir: str, wh: Warehouse, delivery: str) -> bool:
+    """Clean a delivery of landed files on its own and append it to the fact of another warehouse."""
+    return I.append_delivery(wh, clean_tables(spark, source_dir), delivery)
+
+
 def star_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per activity source: landed, clean and fact rows, and fact keys that did not resolve."""
     mart = ensure_star(spark, source_dir)
@@ -307,8 +320,7 @@ def star_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
     cleaned = counted([clean[t].select(F.lit(s).alias("source")) for t, s in named.items()
                        if t in clean], "clean_rows")
     fact = counted([mart.activity().select(F.col("EVENT_NAME").alias("source"))], "fact_rows")
-    unresolved = counted([I.unresolved_keys(clean, ST.read_dims(mart.wh))
-                          .select(F.col("EVENT_NAME").alias("source"))], "unresolved")
+    unresolved = I.unresolved_rows(clean, mart).withColumnRenamed("EVENT_NAME", "source")
     sources = spark.createDataFrame([(s,) for s in named.values()], "source string")
     out = sources
     for part in (raw, cleaned, fact, unresolved):
@@ -481,6 +493,21 @@ def approx_deposit_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
     return A.approx_deposit_quantiles(_mart(spark, source_dir))
 
 
+def active_users_any_range(spark: SparkSession, source_dir: str, start="2024-03-01", end="2024-03-30") -> DataFrame:
+    """Users active in every range of days, from one stored summary per day."""
+    mart = _mart(spark, source_dir)
+    if mart.wh.marks().get("sketches_from") != mart.wh.marks()["star_from"]:
+        with mart.wh.unit() as unit:
+            unit.replace(A.daily_user_sketches(mart), "mart", "DAILY_USER_SKETCHES")
+            unit.mark(sketches_from=mart.wh.marks()["star_from"])
+    return A.active_users_any_range(mart.wh.read("mart", "DAILY_USER_SKETCHES"), start, end)
+
+
+def user_sessions(spark: SparkSession, source_dir: str, max_gap_s: float = 1800.0) -> DataFrame:
+    """Sessions of each user's activity, which end after half an hour without any."""
+    return A.user_sessions(_mart(spark, source_dir), max_gap_s)
+
+
 def approx_distinct_users_per_currency(spark: SparkSession, source_dir: str) -> DataFrame:
     return A.approx_distinct_users_per_currency(_mart(spark, source_dir))
 

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ledgerflow.operators.series import cumulative
+from ledgerflow.operators.series import cumulative, with_previous
 from ledgerflow.operators.sets import exclusive_members, union_by_name
 from ledgerflow.plans.star import VALUE_DIMENSIONS
 
@@ -453,3 +453,43 @@ def member_usage(mart) -> DataFrame:
         for d in VALUE_DIMENSIONS])
     return members.join(used, ["dimension", "id"], "left").select(
         "dimension", "member", "id", F.coalesce("fact_rows", F.lit(0).cast("long")).alias("fact_rows"))
+
+
+SKETCH_SIZE = 16  # 2**16 registers: a relative error of about 0.4 percent
+
+
+def daily_user_sketches(mart) -> DataFrame:
+    """One small summary per day of the users who made a transfer: ``day`` and ``users``.
+
+    Its size is bounded whatever the number of users, and repeated users don't change it.
+    """
+    return _of(mart, *TRANSFERS).where("EVENT_DATE IS NOT NULL AND USER_ID IS NOT NULL").groupBy(
+        F.col("EVENT_DATE").alias("day")).agg(F.hll_sketch_agg("USER_ID", SKETCH_SIZE).alias("users"))
+
+
+def active_users_any_range(sketches: DataFrame, start: str, end: str) -> DataFrame:
+    """Approximate distinct users for every range of days between two dates, from daily summaries alone."""
+    span = F.sequence(F.lit(start).cast("date"), F.lit(end).cast("date"))
+    days = sketches.sparkSession.range(1).select(F.explode(span).alias("day")).join(sketches, "day", "left")
+    firsts = days.select("*", F.explode(F.sequence(F.lit(start).cast("date"), F.col("day"))).alias("first_day"))
+    upto = Window.partitionBy("first_day").orderBy("day").rowsBetween(Window.unboundedPreceding, 0)
+    return firsts.select("first_day", F.col("day").alias("last_day"), F.coalesce(
+        F.hll_sketch_estimate(F.hll_union_agg("users").over(upto)), F.lit(0)).cast("long").alias("active_users"))
+
+
+def user_sessions(mart, max_gap_s: float = 1800.0) -> DataFrame:
+    """Each user's activity in sessions that end after more than ``max_gap_s`` seconds without any.
+
+    Rows of one user and time are counted first; a session is then named by the latest start at or
+    before a time, found in time buckets, so a heavy user's history is spread over many tasks.
+    """
+    kinds = {"n_logins": "login", "n_deposits": "deposit", "n_withdrawals": "withdrawal"}
+    times = mart.activity().where("USER_ID IS NOT NULL AND EVENT_TIMESTAMP IS NOT NULL").groupBy(
+        F.col("USER_ID").alias("user_id"), F.col("EVENT_TIMESTAMP").alias("at")).agg(
+        *[F.count_if(F.col("EVENT_NAME") == kind).alias(name) for name, kind in kinds.items()])
+    rows = with_previous(times, ["user_id"], "at", [])
+    gap = (F.unix_micros("at") - F.unix_micros("prev_at")) / F.lit(1_000_000.0)
+    rows = rows.withColumn("_start", F.when(gap <= max_gap_s, F.lit(None)).otherwise(F.col("at")))
+    rows = cumulative(rows, ["user_id"], "at", maxes={"session_start": F.col("_start")}, bucket_seconds=86_400)
+    return rows.groupBy("user_id", "session_start").agg(
+        F.max("at").alias("session_end"), *[F.sum(name).alias(name) for name in kinds])

@@ -6,9 +6,9 @@ first row is bad is lost), the fill precedes the negative filter (a missing amou
 0), and logins are renamed to ``login_type`` before the constant event name is stamped.
 
 Per file: stage the typed rows as the raw table (replaced), clean them from the staged copy into
-``C_<TABLE>_FINAL`` (replaced), optionally keep each step's output, and record the start and end of
-each executed step. Empty files are skipped so the last clean table stays. Unmatched files are
-reported and never cleaned.
+``C_<TABLE>_FINAL`` (replaced), optionally keep each step's output, and log the start and the end or
+failure of each step. A file's tables are replaced together, once all of them are written. Empty files
+are skipped so the last clean table stays. Unmatched files are reported and never cleaned.
 """
 
 from __future__ import annotations
@@ -17,7 +17,7 @@ import datetime as _dt
 import uuid
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -45,9 +45,10 @@ REJECT_NOT_LOGIN = "not_login"
 REJECT_NEGATIVE = "negative_amount"
 REJECT_MISSING = "missing_field"
 
-AUDIT_SCHEMA = T.StructType([
+RUN_LOG = "STEP_LOG"
+LOG_SCHEMA = T.StructType([
     T.StructField("run_id", T.StringType()),
-    T.StructField("run_at", T.TimestampType()),
+    T.StructField("logged_at", T.TimestampType()),
     T.StructField("table_name", T.StringType()),
     T.StructField("step_no", T.IntegerType()),
     T.StructField("step", T.StringType()),
@@ -154,25 +155,6 @@ def classify_rows(raw: DataFrame, rule: CleaningRule) -> DataFrame:
     return df.withColumn("reject_reason", reason).drop("_is_first")
 
 
-def step_counts(raw: DataFrame, rule: CleaningRule) -> list[tuple[str, int]]:
-    """Rows after each executed step, ``stage`` first and ``final`` last, in one aggregation."""
-    classified = classify_rows(raw, rule)
-    reasons = [REJECT_DUPLICATE, REJECT_NOT_LOGIN, REJECT_NEGATIVE, REJECT_MISSING]
-    row = classified.agg(
-        F.count(F.lit(1)).alias("n"),
-        *[F.count_if(F.col("reject_reason") == r).alias(r) for r in reasons],
-    ).first()
-    n = int(row["n"])
-    out = [("stage", n)]
-    removed_by = {"dedup": [REJECT_DUPLICATE], "login_filter": [REJECT_NOT_LOGIN],
-                  "drop_negatives": [REJECT_NEGATIVE, REJECT_MISSING]}
-    for step in executed_steps(rule):
-        n -= sum(int(row[r]) for r in removed_by.get(step, []))
-        out.append((step, n))
-    out.append(("final", n))
-    return out
-
-
 def rejected_rows(raw: DataFrame, rule: CleaningRule, source: str) -> DataFrame:
     """Landed rows that cleaning removes: ``source, src_line, id, reason``."""
     classified = classify_rows(raw, rule)
@@ -182,33 +164,109 @@ def rejected_rows(raw: DataFrame, rule: CleaningRule, source: str) -> DataFrame:
                     F.col("reject_reason").alias("reason")))
 
 
+class StepLog:
+    """Log rows of one file's steps, appended as the steps begin and end.
+
+    The log is written apart from the tables that it tells about, so it survives their failure.
+    """
+
+    def __init__(self, wh: Warehouse | None, run_id: str, table: str):
+        self.wh, self.run_id, self.table = wh, run_id, table
+
+    def add(self, status: str, steps: list[tuple[int, str]], message: str | None = None,
+            counts: dict[str, int] | None = None) -> None:
+        """One row with this status for each (number, name) of a step."""
+        if self.wh is None or not steps:
+            return
+        now = _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None)
+        rows = [(self.run_id, now, self.table, number, step, status, message, (counts or {}).get(step))
+                for number, step in steps]
+        self.wh.append(self.wh.spark.createDataFrame(rows, LOG_SCHEMA).coalesce(1), "audit", RUN_LOG)
+
+
+def _observed(df: DataFrame, step: str, seen: dict[str, Observation]) -> DataFrame:
+    """``df``, whose rows are counted while the job that writes it runs."""
+    seen[step] = Observation(f"{step}-{uuid.uuid4().hex}")
+    return df.observe(seen[step], F.count(F.lit(1)).alias("n"))
+
+
+def _first_failing(steps: list[tuple[str, DataFrame]]) -> int:
+    """The index of the first step whose rows can't be made; the last one if all can."""
+    for i, (_, df) in enumerate(steps[:-1]):
+        try:
+            df.write.format("noop").mode("overwrite").save()
+        except Exception:  # the failure that is looked for; the caller raises the original one
+            return i
+    return len(steps) - 1
+
+
 def clean_file(wh: Warehouse, rows: DataFrame, rule: CleaningRule, keep_steps: bool = False,
-               drop_incomplete: bool = True) -> list[tuple[str, int]]:
-    """Stage, clean and publish one landed file; returns the step counts for the audit."""
-    raw = parse_landed(rows)
-    wh.replace(raw, "raw", rule.staging_table_name)
-    staged = wh.read("raw", rule.staging_table_name)
-    steps = clean_steps(staged, rule, drop_incomplete)
-    if keep_steps:
-        for step, df in steps:
-            wh.replace(publish(df), "clean", f"C_{rule.table_name}_{SNAPSHOT_SUFFIX[step]}")
-    final = publish(steps[-1][1] if steps else staged)
-    wh.replace(final, "clean", rule.clean_table_name)
-    return step_counts(staged, rule)
+               drop_incomplete: bool = True, log: StepLog | None = None) -> list[tuple[str, int]]:
+    """Stage, clean and publish one landed file; returns the rows after each step.
+
+    All steps after the first run as one Spark job, which also counts their rows, so they begin and end
+    together. If it fails, the steps are run one by one to find and log the one at fault.
+    """
+    log = log or StepLog(None, "", rule.table_name)
+    names = list(enumerate(["stage", *executed_steps(rule), "final"], start=1))
+    seen: dict[str, Observation] = {}
+    with wh.unit() as unit:
+        log.add("start", names[:1])
+        try:
+            unit.replace(_observed(parse_landed(rows), "stage", seen), "raw", rule.staging_table_name)
+        except Exception as error:
+            log.add("error", names[:1], _message(error))
+            raise
+        counts = {"stage": seen["stage"].get["n"]}
+        log.add("end", names[:1], counts=counts)
+
+        staged = unit.read("raw", rule.staging_table_name)
+        plain, df = [], staged
+        for number, step in names[1:-1]:
+            try:
+                plain.append((step, apply_step(plain[-1][1] if plain else staged, step, rule, drop_incomplete)))
+                df = _observed(apply_step(df, step, rule, drop_incomplete), step, seen)
+            except Exception as error:  # the step doesn't fit the table's columns
+                log.add("start", names[1:number])
+                if plain:
+                    plain[-1][1].write.format("noop").mode("overwrite").save()
+                log.add("end", names[1:number - 1])
+                log.add("error", [(number, step)], _message(error))
+                raise
+        log.add("start", names[1:])
+        try:
+            if keep_steps:
+                for step, output in plain:
+                    unit.replace(publish(output), "clean", f"C_{rule.table_name}_{SNAPSHOT_SUFFIX[step]}")
+            unit.replace(publish(df), "clean", rule.clean_table_name)
+        except Exception as error:
+            at = _first_failing([*plain, ("final", df)])
+            log.add("end", names[1:at + 1])
+            log.add("error", [names[at + 1]], _message(error))
+            raise
+    counts |= {step: seen[step].get["n"] for _, step in names[1:-1]}
+    counts["final"] = counts[names[-2][1]]
+    log.add("end", names[1:], counts=counts)
+    return [(step, counts[step]) for _, step in names]
+
+
+def _message(error: Exception) -> str:
+    return str(error).split("\n")[0][:2000] or type(error).__name__
 
 
 def run_etl(spark: SparkSession, landing, rules: DataFrame, wh: Warehouse,
             keep_steps: bool = False, run_id: str | None = None,
-            parallel_files: int = 4) -> DataFrame:
+            parallel_files: int = 4, log_to: Warehouse | None = None) -> DataFrame:
     """Clean every landed file under its rule and report each file's outcome.
 
     Output: ``file_name, table_name, status, clean_rows`` with status ``cleaned``, ``empty`` or
     ``unmatched``. Up to ``parallel_files`` tables are loaded at once (their Spark jobs run
     concurrently); files of one table load one after another by name, so the last one stays.
 
-    ``audit/STEP_AUDIT`` gets a ``start`` row per step before any file is cleaned, and an ``ok``
-    row with the step's rows afterwards. If a file fails, the other tables still load, a ``failed``
-    row keeps the message, and the first error is raised.
+    ``audit/STEP_LOG`` gets a ``start`` row as each step begins and an ``end`` row with its rows, or an
+    ``error`` row with the message. A failed file keeps its last good tables; the other files
+    still load, then the first error is raised. ``log_to`` is where the log goes if ``wh`` is a
+    unit, which a failure would undo.
     """
     run_id = run_id or uuid.uuid4().hex
     listing = landing.listing()
@@ -222,18 +280,14 @@ def run_etl(spark: SparkSession, landing, rules: DataFrame, wh: Warehouse,
         empty = not f["byte_size"] or not landing.has_rows(name) or landing.rows(name).isEmpty()
         return "empty" if empty else "cleaned"
 
-    def audit(rows: list[tuple]) -> None:
-        now = _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None)
-        if rows:
-            wh.append(spark.createDataFrame([(run_id, now, *row) for row in rows], AUDIT_SCHEMA),
-                      "audit", "STEP_AUDIT")
-
     def load(names: list[str]) -> list[tuple[str, list | Exception]]:
         done = []
         for name in names:
+            rule = matched[name]
             try:
-                done.append((name, clean_file(wh, landing.rows(name), matched[name], keep_steps)))
-            except Exception as error:  # recorded in the audit, then raised by the run
+                done.append((name, clean_file(wh, landing.rows(name), rule, keep_steps,
+                                              log=StepLog(log_to or wh, run_id, rule.table_name))))
+            except Exception as error:  # logged by the step, then raised by the run
                 done.append((name, error))
         return done
 
@@ -242,19 +296,11 @@ def run_etl(spark: SparkSession, landing, rules: DataFrame, wh: Warehouse,
         by_table: dict[str, list[str]] = {}
         for name in (n for n, s in status.items() if s == "cleaned"):
             by_table.setdefault(matched[name].table_name, []).append(name)
-        audit([(table, step_no, step, "start", None, None) for table, names in by_table.items()
-               for name in names for step_no, step in
-               enumerate(["stage", *executed_steps(matched[name]), "final"], start=1)])
         results = dict(r for done in pool.map(load, by_table.values()) for r in done)
 
-    failed = {name: r for name, r in results.items() if isinstance(r, Exception)}
-    audit([(matched[name].table_name, step_no, step, "ok", None, n)
-           for name, counts in results.items() if name not in failed
-           for step_no, (step, n) in enumerate(counts, start=1)]
-          + [(matched[name].table_name, None, None, "failed", f"{name}: {error}", None)
-             for name, error in failed.items()])
+    failed = [r for r in results.values() if isinstance(r, Exception)]
     if failed:
-        raise next(iter(failed.values()))
+        raise failed[0]
     return spark.createDataFrame(
         [(name, matched[name].table_name if name in matched else None, s,
           results[name][-1][1] if name in results else None) for name, s in status.items()],

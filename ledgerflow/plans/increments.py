@@ -1,9 +1,8 @@
-"""Incremental star loads: one increment per UTC date, in date order.
+"""Incremental star loads: by date, or by delivery.
 
-Each increment loads the dimensions insert-only from its own rows, then writes its fact rows
-into the fact's ``EVENT_DATE`` partition. A ledger of finished increments makes a restart resume
-at the first unfinished one; because an increment replaces only its own partition (dynamic
-partition overwrite), re-running a failed increment never repeats rows.
+An increment adds its unseen members to the dimensions, then its rows to the fact, and both become
+visible together with a mark that it is loaded. So a load that fails leaves no trace, and a restart
+goes on at the first increment without a mark.
 """
 
 from __future__ import annotations
@@ -19,24 +18,12 @@ from ledgerflow.sources.warehouse import Warehouse
 
 DAILY_CURRENCY_LAYER = "increments_currency"
 DAILY_STAR_LAYER = "increments_star"
+DELIVERY_LAYER = "deliveries_star"
 NO_DATE = "no-date"
 
-LEDGER_SCHEMA = T.StructType([T.StructField("increment", T.StringType())])
-
-
-def _done(wh: Warehouse, layer: str) -> set[str]:
-    if not wh.exists(layer, "LOADED_INCREMENTS"):
-        return set()
-    return {r["increment"] for r in wh.read(layer, "LOADED_INCREMENTS").collect()}
-
-
-def _mark(wh: Warehouse, layer: str, increment: str) -> None:
-    wh.append(wh.spark.createDataFrame([(increment,)], LEDGER_SCHEMA), layer, "LOADED_INCREMENTS")
-
-
 def _contents(df: DataFrame, column: str) -> list[tuple]:
     """Per date, in order and null last: the date, and a mark that changes with its rows."""
-    mark = F.concat_ws("|", F.coalesce(F.col(column).cast("string"), F.lit(NO_DATE)), F.count("*").cast("string"),
+    mark = F.concat_ws("|", F.count("*").cast("string"),
                        F.sum(F.xxhash64(*df.columns).cast("decimal(38,0)")).cast("string"))
     rows = df.groupBy(column).agg(mark.alias("mark")).orderBy(F.col(column).asc_nulls_last())
     return [tuple(row) for row in rows.collect()]
@@ -86,12 +73,13 @@ def currency_by_day(wh: Warehouse, layer: str = DAILY_CURRENCY_LAYER) -> DataFra
              .where(F.col("DAY").isNotNull()).distinct())
     wh.replace(pairs, "work", "CURRENCY_DAY_PAIRS", ["DAY"])
     pairs = wh.read("work", "CURRENCY_DAY_PAIRS")
-    done = _done(wh, layer)
     for day, mark in _contents(pairs, "DAY"):
-        if mark in done:
+        key = f"{layer}/{day}"
+        if wh.marks().get(key) == mark:
             continue
-        load_increment_dimensions(wh, layer, pairs.where(F.col("DAY") == F.lit(day)), day)
-        _mark(wh, layer, mark)
+        with wh.unit() as unit:
+            load_increment_dimensions(unit, layer, pairs.where(F.col("DAY") == F.lit(day)), day)
+            unit.mark(**{key: mark})
     dim = dimension_view(_stacked(wh, layer), spec)
     return dim.select(F.col(spec.value_column).alias("currency_name"), F.col("ID").alias("id"),
                       F.col("FIRST_DAY").alias("first_day"))
@@ -100,41 +88,73 @@ def currency_by_day(wh: Warehouse, layer: str = DAILY_CURRENCY_LAYER) -> DataFra
 def fact_by_day(wh: Warehouse, layer: str = DAILY_STAR_LAYER) -> DataFrame:
     """Load the value dimensions and the fact one UTC date at a time, then rows without a time.
 
-    Per increment: one append loads all five value dimensions, one write replaces the increment's fact
-    partition, and the ledger records it. A date that has gained or changed rows since is
-    loaded again; others are left alone. Returns the final fact rows.
+    Each date has its own slot in the fact. A date that has gained or changed rows since is loaded
+    again, one that the clean tables no longer have is taken out, others are left alone. Returns the final
+    fact rows.
     """
     activity = ST.activity_rows(ST.read_clean(wh, ST.ACTIVITY_SOURCES))
     staged = activity.withColumn("EVENT_DATE", F.to_date("EVENT_TIMESTAMP"))
     wh.replace(staged.repartitionByRange("EVENT_DATE", F.xxhash64("USER_ID", "EVENT_TIMESTAMP")),
                "work", "ACTIVITY_BY_DATE", ["EVENT_DATE"])
     staged = wh.read("work", "ACTIVITY_BY_DATE")
-    done = _done(wh, layer)
-    last = None
-    for day, mark in _contents(staged, "EVENT_DATE"):
-        day, last = day or last, day or last  # rows without a time count with the last date
-        if mark in done:
+    last, contents = None, _contents(staged, "EVENT_DATE")
+    for day, mark in contents:
+        slot, last = str(day or NO_DATE), day or last  # rows without a time count with the last date
+        if slot in wh.slots(layer, ST.FACT_TABLE) and wh.marks().get(f"{layer}/{slot}") == mark:
             continue
-        dated = F.lit(NO_DATE) if mark.startswith(NO_DATE) else F.lit(day.isoformat())
-        rows = staged.where(F.coalesce(F.col("EVENT_DATE").cast("string"), F.lit(NO_DATE)) == dated).drop("EVENT_DATE")
-        cands = union_by_name(*[rows.select(F.lit(spec.table).alias("DIM"),
-                                            F.col(spec.source_column).alias("VALUE"))
-                                for spec in ST.VALUE_DIMENSIONS])
-        load_increment_dimensions(wh, layer, cands, day)
-        stacked = _stacked(wh, layer)
-        dims = {spec.table: dimension_view(stacked, spec) for spec in ST.VALUE_DIMENSIONS}
-        fact = ST.build_fact(rows, dims)
-        wh.overwrite(fact, layer, ST.FACT_TABLE, ["EVENT_DATE"])
-        _mark(wh, layer, mark)
-    return wh.read(layer, ST.FACT_TABLE).select(*ST.FACT_SCHEMA.fieldNames())
-
-
-def unresolved_keys(clean: dict[str, DataFrame], dims: dict[str, DataFrame]) -> DataFrame:
-    """Activity rows with a non-null attribute that has no id in its dimension."""
-    df = ST.activity_rows(clean)
-    missing = F.lit(False)
-    for spec in ST.VALUE_DIMENSIONS:
-        df = K.lookup_keys(df, dims[spec.table], spec.source_column, spec.value_column,
-                           spec.key_column, on_missing="null")
-        missing = missing | (F.col(spec.source_column).isNotNull() & F.col(spec.key_column).isNull())
-    return df.where(missing)
+        rows = staged.where(F.col("EVENT_DATE").eqNullSafe(F.lit(day).cast("date"))).drop("EVENT_DATE")
+        with wh.unit() as unit:
+            _add(unit, layer, rows, last, slot)
+            unit.mark(**{f"{layer}/{slot}": mark})
+    if wh.exists(layer, ST.FACT_TABLE):
+        wh.drop_slots(layer, ST.FACT_TABLE, wh.slots(layer, ST.FACT_TABLE).keys() - {str(day or NO_DATE) for day, _ in contents})
+    return wh.read_or_empty(layer, ST.FACT_TABLE, ST.FACT_SCHEMA).select(*ST.FACT_SCHEMA.fieldNames())
+
+
+def _add(unit: Warehouse, layer: str, activity: DataFrame, day, slot: str) -> None:
+    """Unseen members of some activity rows, then the rows themselves under a slot of the fact."""
+    members = union_by_name(*[activity.select(F.lit(spec.table).alias("DIM"), F.col(spec.source_column).alias("VALUE"))
+                              for spec in ST.VALUE_DIMENSIONS])
+    load_increment_dimensions(unit, layer, members, day)
+    stacked = _stacked(unit, layer)
+    dims = {spec.table: dimension_view(stacked, spec) for spec in ST.VALUE_DIMENSIONS}
+    unit.append(ST.by_date(ST.build_fact(activity, dims)), layer, ST.FACT_TABLE, ["EVENT_DATE"], slot)
+
+
+def append_delivery(wh: Warehouse, clean: dict[str, DataFrame], delivery: str, layer: str = DELIVERY_LAYER) -> bool:
+    """Append the clean rows of one delivery to the fact, late rows for earlier dates included.
+
+    Rows of earlier deliveries stay as they are. A delivery that is loaded already is left alone: False.
+    """
+    if delivery in wh.slots(layer, ST.FACT_TABLE):
+        return False
+    with wh.unit() as unit:
+        _add(unit, layer, ST.activity_rows(clean), None, delivery)
+    return True
+
+
+def appended_rows(wh: Warehouse, layer: str = DELIVERY_LAYER) -> DataFrame:
+    """Fact rows and their exact total per date, event name and delivery."""
+    names = dimension_view(_stacked(wh, layer), ST.DIMENSIONS_BY_TABLE["EVENT_NAME_DIM"])
+    fact = wh.read(layer, ST.FACT_TABLE, slot_column="delivery")
+    return fact.join(names.withColumnRenamed("ID", "EVENT_NAME_ID"), "EVENT_NAME_ID", "left").groupBy(
+        F.col("EVENT_DATE").alias("event_date"), F.col("EVENT_NAME").alias("event_name"), "delivery").agg(
+        F.count("*").alias("n_rows"), F.sum("AMOUNT").cast("decimal(38,8)").alias("amount"))
+
+
+def unresolved_rows(clean: dict[str, DataFrame], mart: ST.Mart) -> DataFrame:
+    """Per event name, how many stored fact rows lack a key for a value that the clean tables have.
+
+    Rows have no id in the fact, so the rows of each date, time, user and amount are counted by which of
+    their keys are set, on both sides: ``EVENT_NAME`` and ``unresolved``.
+    """
+    row = ["EVENT_NAME", "EVENT_TIMESTAMP", "USER_ID", "AMOUNT"]
+    keys = [spec for spec in ST.VALUE_DIMENSIONS if spec.table != "EVENT_NAME_DIM"]
+    wanted = ST.activity_rows(clean).groupBy(*row).agg(*[F.count(s.source_column).alias(f"{s.table}_values") for s in keys])
+    stored = mart.activity().groupBy(*row).agg(*[F.count(s.key_column).alias(f"{s.table}_keys") for s in keys])
+    stored = stored.select(*[F.col(c).alias(f"fact_{c}") for c in row], *[f"{s.table}_keys" for s in keys])
+    same = F.lit(True)
+    for c in row:
+        same = same & F.col(c).eqNullSafe(F.col(f"fact_{c}"))
+    missing = F.greatest(F.lit(0), *[F.col(f"{s.table}_values") - F.col(f"{s.table}_keys") for s in keys])
+    return wanted.join(stored, same).groupBy("EVENT_NAME").agg(F.sum(missing).alias("unresolved"))

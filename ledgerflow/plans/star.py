@@ -2,8 +2,8 @@
 
 Dimensions are loaded insert-only: unseen non-null values are appended with ids above the
 current maximum, so ids never change between loads. The fact stacks the clean deposits,
-withdrawals and logins, swaps each attribute for its dimension id (broadcast joins behind a size
-check) and is written partitioned by ``EVENT_DATE``.
+withdrawals and logins, swaps each attribute for its dimension id and is written partitioned by
+``EVENT_DATE``.
 """
 
 from __future__ import annotations
@@ -141,11 +141,7 @@ def activity_rows(clean: dict[str, DataFrame]) -> DataFrame:
 
 def build_fact(activity: DataFrame, dims: dict[str, DataFrame],
                on_missing: str = "error") -> DataFrame:
-    """Fact rows: attributes swapped for dimension ids, ``EVENT_DATE`` = UTC date of the time.
-
-    ``sizes`` (rows per dimension, when known) spares a counting job per dimension for the
-    broadcast decision.
-    """
+    """Fact rows: attributes swapped for dimension ids, ``EVENT_DATE`` = UTC date of the time."""
     df = activity
     for spec in VALUE_DIMENSIONS:
         df = K.lookup_keys(df, dims[spec.table], spec.source_column, spec.value_column,
@@ -155,21 +151,22 @@ def build_fact(activity: DataFrame, dims: dict[str, DataFrame],
         "INTERFACE_ID", "LOGIN_TYPE_ID", F.to_date("EVENT_TIMESTAMP").alias("EVENT_DATE"))
 
 
-def write_fact(wh: Warehouse, fact: DataFrame, mode: str = "overwrite",
-               layer: str = MART) -> None:
-    """Write the fact partitioned by ``EVENT_DATE``.
+def by_date(fact: DataFrame) -> DataFrame:
+    """Fact rows laid out for a write partitioned by ``EVENT_DATE``.
 
-    Rows are range-partitioned by date, time and user first, so each task writes one or two date
-    folders: few, large files per date, and neither a hot day nor the rows without a time meet in
-    one task.
+    Rows are range-partitioned by date, time and user, so each task writes one or two date folders:
+    few, large files per date, and neither a hot day nor the rows without a time meet in one task.
     """
-    laid_out = fact.repartitionByRange("EVENT_DATE", "EVENT_TIMESTAMP", F.xxhash64("USER_ID", "AMOUNT"))
-    if mode == "overwrite":
-        wh.replace(laid_out, layer, FACT_TABLE, ["EVENT_DATE"])
-    elif mode == "append":
-        wh.append(laid_out, layer, FACT_TABLE, ["EVENT_DATE"])
-    else:
+    return fact.repartitionByRange("EVENT_DATE", "EVENT_TIMESTAMP", F.xxhash64("USER_ID", "AMOUNT"))
+
+
+def write_fact(wh: Warehouse, fact: DataFrame, mode: str = "overwrite",
+               layer: str = MART) -> None:
+    """Replace the fact, or add rows to it (``mode="append"``)."""
+    if mode not in ("overwrite", "append"):
         raise ValueError("mode must be 'overwrite' or 'append'")
+    write = wh.replace if mode == "overwrite" else wh.append
+    write(by_date(fact), layer, FACT_TABLE, ["EVENT_DATE"])
 
 
 def read_dims(wh: Warehouse, layer: str = MART) -> dict[str, DataFrame]:
@@ -200,22 +197,22 @@ def table_counts(wh: Warehouse, tables=MART_TABLES, layer: str = MART) -> list[t
     return [(t, int(found[t])) for t in tables]
 
 
-def star_build(wh: Warehouse, fact_mode: str = "overwrite", export: bool = True) -> list[tuple[str, int]]:
-    """Build the six dimensions, then the fact; returns rows per mart table."""
-    clean = read_clean(wh)
-    load_dimensions(wh, clean, MART, export)
-    fact = build_fact(activity_rows(clean), read_dims(wh))
-    write_fact(wh, fact, fact_mode)
-    if export:
-        wh.export_csv(wh.read(MART, FACT_TABLE), FACT_TABLE)
-    return table_counts(wh)
+def star_build(wh: Warehouse, export: bool = True) -> list[tuple[str, int]]:
+    """Build the six dimensions, then the fact; returns rows per mart table.
+
+    All mart tables and their exports change together, once the last of them is written.
+    """
+    with wh.unit() as unit:
+        clean = read_clean(unit)
+        load_dimensions(unit, clean, MART, export)
+        write_fact(unit, build_fact(activity_rows(clean), read_dims(unit)))
+        if export:
+            unit.export_csv(unit.read(MART, FACT_TABLE), FACT_TABLE)
+        return table_counts(unit)
 
 
 class Mart:
-    """Read access to the stored mart, with the fact's attribute names resolved.
-
-    ``sizes`` gives rows per dimension (as recorded by the build) for broadcast decisions.
-    """
+    """Read access to the stored mart, with the fact's attribute names resolved."""
 
     def __init__(self, wh: Warehouse, layer: str = MART):
         self.wh = wh

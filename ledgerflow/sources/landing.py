@@ -12,11 +12,14 @@ Either way :func:`parse_landed` turns the text cells into typed columns by colum
 
 from __future__ import annotations
 
+import datetime as _dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ledgerflow.functions import cells
+from ledgerflow.sources.files import list_files
 
 # Row tables that hold each landed file's rows in a TableLanding folder.
 DEFAULT_ROW_TABLES = {
@@ -71,17 +74,10 @@ class CsvLanding:
         self.folder = folder.rstrip("/")
 
     def listing(self) -> DataFrame:
-        """List the folder without reading file contents.
-
-        The ``binaryFile`` source skips zero-byte files, so an empty landed file does not appear.
-        """
-        files = (self.spark.read.format("binaryFile").load(self.folder)
-                 .select("path", "length", "modificationTime"))
-        return files.select(
-            F.regexp_extract("path", r"([^/]+)$", 1).alias("file_name"),
-            F.col("length").alias("byte_size"),
-            F.col("modificationTime").alias("landed_at"),
-        )
+        """One row per landed file, empty ones included, without reading their contents."""
+        landed = [(f.name, f.size, _dt.datetime.fromtimestamp(f.modified_ms / 1000, _dt.timezone.utc))
+                  for f in list_files(self.spark, self.folder)]
+        return self.spark.createDataFrame(landed, LISTING_SCHEMA)
 
     def has_rows(self, file_name: str) -> bool:
         return True
@@ -89,15 +85,20 @@ class CsvLanding:
     def rows(self, file_name: str) -> DataFrame:
         """Every cell as text; ``src_line`` increases with file order.
 
-        Quoted cells follow RFC 4180: a doubled quote inside quotes is one quote character.
+        Quoted cells follow RFC 4180: a doubled quote inside quotes is one quote character, and they may
+        hold commas and line breaks. A file with line breaks in cells has lines with an odd number
+        of quotes; only such a file is read in one piece, all others are split among tasks.
 
         One file is read per call. Its splits are planned in offset order and ids are taken on
         the scan, before any shuffle, so ``monotonically_increasing_id`` follows file order
         (unique, increasing, not dense).
         """
+        path = f"{self.folder}/{file_name}"
+        quotes = F.length("value") - F.length(F.replace("value", F.lit('"'), F.lit("")))
+        broken = not self.spark.read.text(path).where(quotes % 2 == 1).isEmpty()
         df = (self.spark.read.option("header", True).option("inferSchema", False)
               .option("escape", '"').option("mode", "PERMISSIVE").option("nullValue", None)
-              .csv(f"{self.folder}/{file_name}"))
+              .option("multiLine", broken).csv(path))
         return df.select(F.monotonically_increasing_id().alias(ORDER_COLUMN), *df.columns)
 
 

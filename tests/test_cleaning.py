@@ -8,6 +8,7 @@ import pytest
 
 from ledgerflow.operators import cleaning as C
 from ledgerflow.plans import etl as E
+from ledgerflow.sources.warehouse import Warehouse
 from ledgerflow.sources.rules import CleaningRule
 
 DEPOSIT_RULE = CleaningRule(2, "deposit.csv", "DEPOSIT", "RAW_DEPOSIT", "id",
@@ -86,6 +87,12 @@ def test_classification_agrees_with_the_clean_chain(spark, rule):
                           5: "negative_amount", 6: "missing_field", 7: None, 8: "missing_field"}
     kept = sorted(r.ID for r in E.clean_frame(raw, rule).collect())
     assert kept == sorted(rows[i - 1][1] for i, v in classified.items() if v is None)
-    counts = dict(E.step_counts(raw, rule))
-    assert counts == {"stage": 8, "dedup": 6, "fill_na": 6, "drop_negatives": 2,
-                      "event_name": 2, "final": 2}
+
+
+def test_rows_are_counted_while_a_file_is_written(spark, scratch):
+    rows = [(1, 1, "3", "a"), (2, 1, "4", "a"), (3, None, "1", "a"), (4, 2, "-1", "a"), (5, 4, "NA", "a"), (6, 5, "0", None)]
+    landed = spark.createDataFrame(rows, "src_line long, id long, amount string, currency string")
+    counts = E.clean_file(Warehouse(spark, scratch), landed, DEPOSIT_RULE)
+    assert dict(counts) == {"stage": 6, "dedup": 5, "fill_na": 5, "drop_negatives": 2, "event_name": 2, "final": 2}
+    empty = E.clean_file(Warehouse(spark, f"{scratch}/empty"), landed.limit(0), DEPOSIT_RULE)
+    assert set(dict(empty).values()) == {0}

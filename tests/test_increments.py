@@ -42,18 +42,19 @@ def _named(fact, dims):
 def test_daily_fact_equals_full_fact_and_resumes(spark, warehouse, data_root, monkeypatch):
     source = f"{data_root}/sf0.001"
     wh = jobs.ensure_clean(spark, source)
-    real_mark, calls = I._mark, []
+    real_add, calls = I._add, []
 
-    def failing_mark(w, layer, label):
-        calls.append(label)
+    def failing_add(unit, layer, rows, day, slot):
+        real_add(unit, layer, rows, day, slot)
+        calls.append(slot)
         if len(calls) == 3:
             raise RuntimeError("simulated failure after the third increment's fact write")
-        real_mark(w, layer, label)
 
-    monkeypatch.setattr(I, "_mark", failing_mark)
+    monkeypatch.setattr(I, "_add", failing_add)
     with pytest.raises(RuntimeError):
         I.fact_by_day(wh)
-    monkeypatch.setattr(I, "_mark", real_mark)
+    assert sorted(wh.slots(I.DAILY_STAR_LAYER, ST.FACT_TABLE)) == calls[:2]
+    monkeypatch.setattr(I, "_add", real_add)
     daily = I.fact_by_day(wh)
     mart = jobs.ensure_star(spark, source)
     stacked = I._stacked(wh, I.DAILY_STAR_LAYER)

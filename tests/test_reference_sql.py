@@ -28,7 +28,7 @@ BATCH_JOBS = [
     "transfer_currency_members", "poll_quotes", "named_activity",
     "staged_deposit_rows", "deposit_step_snapshots",
     "order_book_depth", "market_order_cost", "monitor_runs", "transaction_value_mxn",
-    "transaction_corrections", "dim_users",
+    "transaction_corrections", "dim_users", "user_sessions",
 ]
 
 

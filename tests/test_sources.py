@@ -62,7 +62,7 @@ def test_etl_run_skips_empty_files_and_keeps_last_clean_table(spark, scratch, da
              for r in E.run_etl(spark, EmptyDeposits(spark, source), rules, wh).collect()}
     assert again["deposit.csv"] == "empty"
     assert wh.read("clean", "C_DEPOSIT_FINAL").count() == before
-    audit = wh.read("audit", "STEP_AUDIT")
+    audit = wh.read("audit", E.RUN_LOG)
     assert audit.select("run_id").distinct().count() == 2
     assert audit.where("message IS NOT NULL").count() == 0
 
