@@ -3,7 +3,7 @@
 Spark deals out the documents; each task keeps an in-process DuckDB connection that holds the
 merge table, and encodes the distinct words of a block of texts there with recursive queries: the
 rows are token positions, every step joins neighbours with the merge table and contracts each
-word's leftmost minimum-rank pair, and a word leaves the recursion once no neighbours merge. An
+word's leftmost minimum-rank pair, and a word leaves the recursion once no neighbours merge; words that are a token need no step. An
 ordered aggregation joins the bytes of the tokens back. Documents are then put together from their
 encoded words. Memory is bounded by the block and the word table, never by a partition.
 """
@@ -21,7 +21,7 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerflow.llm.blocks import blocks_of, file_bytes, texts_of
+from ledgerflow.llm.blocks import blocks_of, file_bytes, texts_of, utf8_bytes
 
 # The published split pattern of the rank files: contractions, then letters, digits or other
 # signs with one leading space, then white space.
@@ -33,7 +33,7 @@ _CUT = re.compile(r"(?<=\S) (?=\S)")
 _GAPS = re.compile(r"\s\s|^\s|\s\Z")  # without these, every space is such a cut
 
 BLOCK_BYTES = 4_000_000
-WORDS_KEPT = 500_000
+WORDS_KEPT = 900_000
 WORDS_PER_QUERY = 20_000
 LONG_WORD = 256
 
@@ -104,8 +104,15 @@ class WordEncoder:
         self._table("merges", a=np.int32(left), b=np.int32(right), id=np.int32(made))
         self._table("vocabulary", id=np.int32(list(ranks.values())), hex=[t.hex() for t in ranks])
         self.split = regex.compile(SPLIT)
+        self.tokens = {}  # pieces that are a token themselves
+        for token, rank in ranks.items():
+            try:
+                self.tokens[token.decode()] = np.array([rank], "<i4").tobytes(), token
+            except UnicodeDecodeError:  # a part of a character is no piece
+                pass
         self.ids: dict[str, bytes] = {}
         self.decoded: dict[str, bytes] = {}
+        self.older: tuple[dict, dict] = {}, {}
 
     def _table(self, name: str, **columns) -> None:
         self.db.register("given", pa.table(columns))
@@ -114,10 +121,11 @@ class WordEncoder:
 
     def encode(self, pieces: list[str]) -> dict[str, tuple[bytes, bytes]]:
         """Per piece: its token ids (as int32 bytes) and the bytes those ids decode to."""
+        coded = {p: self.tokens[p] for p in pieces if p in self.tokens}
+        pieces = [p for p in pieces if p not in coded]
         short = [p for p in pieces if len(p) <= LONG_WORD]
         parts = [(CONTRACT, short[i:i + WORDS_PER_QUERY]) for i in range(0, len(short), WORDS_PER_QUERY)]
         parts += [(CONTRACT_LONG, [p]) for p in pieces if len(p) > LONG_WORD]
-        coded = {}
         for contract, part in parts:
             raw = [p.encode() for p in part]
             length = np.array([len(r) for r in raw])
@@ -129,19 +137,29 @@ class WordEncoder:
                 "tok": self.byte_ids[flat]}))
             found = self.db.sql(contract + DECODE).to_arrow_table()
             self.db.unregister("symbols")
-            ids = found["ids"].combine_chunks()
-            values, ends = ids.values.to_numpy().astype("<i4"), ids.offsets.to_numpy()
-            for word, start, end, text in zip(found["word"].to_pylist(), ends[:-1], ends[1:],
-                                              found["hex"].to_pylist()):
-                coded[part[word]] = values[start:end].tobytes(), bytes.fromhex(text)
+            ids, text = found["ids"].combine_chunks(), found["hex"].combine_chunks().cast(pa.large_string())
+            values = ids.values.to_numpy().astype("<i4").tobytes()
+            ends = (ids.offsets.to_numpy() * 4).tolist()
+            raw, marks = utf8_bytes(text)
+            raw, marks = bytes.fromhex(raw.tobytes().decode()), (marks // 2).tolist()
+            for i, word in enumerate(found["word"].to_pylist()):
+                coded[part[word]] = values[ends[i]:ends[i + 1]], raw[marks[i]:marks[i + 1]]
         return coded
 
     def learn(self, words: set[str]) -> None:
         """Encode words and keep them, each read with a space before it unless it starts a text."""
-        pieces = {word: self.split.findall(word[1:] if word[0] == "\n" else " " + word)
-                  for word in words}
-        coded = self.encode(list({piece for found in pieces.values() for piece in found}))
-        for word, found in pieces.items():
+        single, several = [], {}
+        for word in words:
+            if word.isascii() and word.isalpha():
+                single.append(word)
+            else:
+                several[word] = self.split.findall(word[1:] if word[0] == "\n" else " " + word)
+        pieces = {" " + word for word in single}
+        pieces.update(*several.values())
+        coded = self.encode(list(pieces))
+        for word in single:
+            self.ids[word], self.decoded[word] = coded[" " + word]
+        for word, found in several.items():
             self.ids[word] = b"".join([coded[piece][0] for piece in found])
             self.decoded[word] = b"".join([coded[piece][1] for piece in found])
 
@@ -154,9 +172,13 @@ class WordEncoder:
             cut.append(words)
         words = set().union(*cut)
         new = words.difference(self.ids)
-        if len(self.ids) + len(new) > WORDS_KEPT:
-            self.ids, self.decoded, new = {}, {}, words
-        self.learn(new)
+        if len(self.ids) + len(new) > WORDS_KEPT // 2:
+            # Words that come up again are taken over from the older half; the others are forgotten.
+            self.older, self.ids, self.decoded, new = (self.ids, self.decoded), {}, {}, words
+        known = new.intersection(self.older[0])
+        for word in known:
+            self.ids[word], self.decoded[word] = self.older[0][word], self.older[1][word]
+        self.learn(new - known)
         ids, decoded = self.ids.__getitem__, self.decoded.__getitem__
         return [(b"".join(map(ids, words)), b"".join(map(decoded, words))) for words in cut]
 

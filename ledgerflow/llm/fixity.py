@@ -27,9 +27,17 @@ def warc_record(url: Column, date: Column, payload: Column) -> Column:
     return F.concat(head.cast("binary"), body, F.lit("\r\n\r\n").cast("binary"))
 
 
+def record_hash(record: Column) -> Column:
+    """What stands for a record in the tree; a missing record differs from an empty one."""
+    return F.coalesce(F.sha2(record, 256), F.lit("missing"))
+
+
 def record_hashes(records: DataFrame) -> DataFrame:
-    """The leaves: one hash per archive and offset. Repeated rows of an offset are hashed together."""
-    one = F.coalesce(F.sha2("record", 256), F.lit("missing"))
+    """The leaves: one hash per archive and offset. Repeated rows of an offset are hashed together.
+
+    Records are hashed where they are read, so only hashes are shuffled.
+    """
+    one = F.col("record_hash") if "record_hash" in records.columns else record_hash(F.col("record"))
     return stored(records.where("archive IS NOT NULL AND offset IS NOT NULL").groupBy(
         "archive", F.col("offset").cast("long").alias("offset")).agg(
         F.count("*").alias("n"), F.sort_array(F.collect_set(one)).alias("hashes")).select(
@@ -60,7 +68,8 @@ def _differing(ours: DataFrame, theirs: DataFrame, key: str) -> DataFrame:
 def audit_replicas(original: DataFrame, replica: DataFrame) -> DataFrame:
     """Records that differ between two replicas.
 
-    Both have ``archive``, ``offset`` and ``record`` (bytes); other columns are ignored. Returns
+    Both have ``archive``, ``offset`` and ``record`` (bytes) or, where it was hashed before,
+    ``record_hash`` (see :func:`record_hash`); other columns are ignored. Returns
     ``archive``, ``offset`` and ``status``: ``changed``, ``missing`` (not in the replica) or ``extra`` (only
     there). Rows without archive or offset have no place in a tree and are left out; a null record
     differs from an empty one.

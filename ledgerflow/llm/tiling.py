@@ -75,10 +75,13 @@ class Seeds:
     """A part of the benchmark: item words, and where each seed stands."""
 
     def __init__(self, ids: list, texts: pa.Array):
-        words, firsts = word_hashes(*utf8_bytes(texts), breaks=NOT_ALPHANUMERIC)
+        words, firsts = word_hashes(*utf8_bytes(texts), breaks=NOT_ALPHANUMERIC, split_unspaced=True)
         self.ids, self.items, code, item, at = ids, [], [], [], []
+        self.short = defaultdict(list)  # items without a seed, by their whole sequence of words
         for i, (start, end) in enumerate(zip(firsts[:-1], firsts[1:])):
             self.items.append(words[start:end])
+            if 0 < end - start < SEED:
+                self.short[words[start:end].tobytes()].append(i)
             found = shingle_hashes(words[start:end], SEED)
             code.append(found)
             item.append(np.full(len(found), i))
@@ -124,8 +127,9 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, coverage: float = 0.8
 
     Reads ``doc_id`` and ``text``, ``item_id`` and ``text``; other columns are ignored. Words are
     runs of letters and digits, compared without case. Returns ``doc_id``, ``item_id``,
-    ``item_words``, ``covered_words`` and ``n_tiles``. Null or empty texts cover nothing. Items of
-    fewer than five words are never reported: any text may hold them by chance. A benchmark larger
+    ``item_words``, ``covered_words`` and ``n_tiles``. Null or empty texts cover nothing. Chinese and
+    Japanese characters count as words. Any text may hold an item of fewer than five words by
+    chance; such an item is reported where it is the whole text. A benchmark larger
     than 32 MB is searched in several passes, so what is sent to executors stays bounded.
     """
     items = benchmark.where("text IS NOT NULL").select("item_id", F.lower("text").alias("text"))
@@ -142,7 +146,7 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, coverage: float = 0.8
         def search(batches: Iterator[pa.RecordBatch], seeds=seeds) -> Iterator[pa.RecordBatch]:
             known = Seeds(*seeds.value)
             for block in blocks_of(batches):
-                words, firsts = word_hashes(*utf8_bytes(block.column("text")), breaks=NOT_ALPHANUMERIC)
+                words, firsts = word_hashes(*utf8_bytes(block.column("text")), breaks=NOT_ALPHANUMERIC, split_unspaced=True)
                 codes, leaks = shingle_hashes(words, SEED), []
                 # Documents without any seed are passed over at once.
                 hits = np.flatnonzero(known.marks[codes >> np.uint64(42)])
@@ -152,6 +156,11 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, coverage: float = 0.8
                     if end - start >= SEED:
                         leaks += [(row, *leak) for leak in known.leaks(
                             words[start:end], codes[start:end - SEED + 1], coverage)]
+                if known.short:
+                    size = np.diff(firsts)
+                    for row in np.flatnonzero((size > 0) & (size < SEED)).tolist():
+                        leaks += [(row, known.ids[i], size[row], size[row], 1)
+                                  for i in known.short.get(words[firsts[row]:firsts[row + 1]].tobytes(), ())]
                 row, item, *counts = zip(*leaks) if leaks else [()] * 5
                 yield pa.RecordBatch.from_arrays(
                     [pc.take(block.column("doc_id"), pa.array(row, pa.int64())),

@@ -73,25 +73,26 @@ class MultiIndex:
 
 
 def _units(vectors: DataFrame) -> DataFrame:
-    """Usable vectors at length one: finite, not zero, and as long as most vectors are."""
-    long = vectors.select("vec_id", F.col("embedding").cast("array<double>").alias("v")).where(
-        "size(v) > 1 AND NOT exists(v, x -> x IS NULL OR isnan(x) OR abs(x) = double('infinity'))"
-        " AND exists(v, x -> x <> 0)")
-    size = long.groupBy(F.size("v").alias("n")).count().orderBy(F.desc("count"), "n").first()
+    """Usable vectors, finite and not zero, at length one, with ``n``: how many values they have."""
+    usable = vectors.select("vec_id", F.col("embedding").cast("array<double>").alias("v")).where(
+        "NOT exists(v, x -> x IS NULL OR isnan(x) OR abs(x) = double('infinity')) AND exists(v, x -> x <> 0)")
+    # A single value gets a zero beside it, which changes no cosine, so that there are two halves.
+    usable = usable.select("vec_id", F.when(F.size("v") == 1, F.array_append("v", F.lit(0.0))).otherwise(F.col("v")).alias("v"))
 
     def scale(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            if batch.num_rows:
-                x = np.array(batch.column("v").to_pylist())
-                x /= np.abs(x).max(1, keepdims=True)  # keeps very large and small values in range
+            sizes = batch.column("v").value_lengths().to_numpy()
+            for n in np.unique(sizes):
+                part = batch.take(pa.array(np.flatnonzero(sizes == n)))
+                x = part.column("v").flatten().to_numpy().reshape(-1, n)
+                x = x / np.abs(x).max(1, keepdims=True)  # keeps very large and small values in range
                 x /= np.sqrt(np.square(x).sum(1, keepdims=True))
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column("vec_id"), pa.array([row.tobytes() for row in x], pa.binary())],
-                    names=["vec_id", "unit"])
+                    [part.column("vec_id"), pa.array([row.tobytes() for row in x], pa.binary()),
+                     pa.array(np.full(len(x), n, np.int32))], names=["vec_id", "unit", "n"])
 
     kind = vectors.schema["vec_id"].dataType.simpleString()
-    return stored(long.where(F.size("v") == (size["n"] if size else 0))
-                  .mapInArrow(scale, f"vec_id {kind}, unit binary"), "units")
+    return stored(usable.mapInArrow(scale, f"vec_id {kind}, unit binary, n int"), "units")
 
 
 def _drawn(key: str, rows: int, most: int) -> Column:
@@ -191,21 +192,8 @@ def _linked(pairs: pa.Table, least: float) -> pa.Table:
     return pa.table({"vec_id": ids[kept], "links": links[kept], "other": other[kept]})
 
 
-def near_vectors(vectors: DataFrame, least: float = 0.95) -> DataFrame:
-    """Group vectors that are linked by a cosine of at least ``least``.
-
-    Reads ``vec_id`` (an integer, not null) and ``embedding`` and ignores other columns. Returns per vector
-    ``n_links`` (other vectors linked directly), ``component_id`` (the smallest vector reachable over links,
-    itself included) and ``kept`` (that is the vector itself). Vectors that are null, zero, of another
-    length than most, or hold null or non-finite values link with nothing. No link below the
-    cosine is ever reported; about one in a thousand above it may be missed.
-    """
-    units = _units(vectors)
-    rows = units.count()
-    ids = vectors.select("vec_id")
-    if not rows:
-        return ids.select("vec_id", F.lit(0).cast("long").alias("n_links"),
-                          F.col("vec_id").alias("component_id"), F.lit(True).alias("kept"))
+def _links(units: DataFrame, rows: int, least: float) -> DataFrame:
+    """Links among vectors of one length, as :func:`_linked` returns them for each part of a cell."""
     sent = units.sparkSession.sparkContext.broadcast(_build(units, rows, least))
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -218,7 +206,7 @@ def near_vectors(vectors: DataFrame, least: float = 0.95) -> DataFrame:
                      pa.array(list(cells.astype(np.int64)), pa.list_(pa.int64()))],
                     names=["vec_id", "unit", "own", "visits"])
 
-    kind = vectors.schema["vec_id"].dataType.simpleString()
+    kind = units.schema["vec_id"].dataType.simpleString()
     placed = stored(units.mapInArrow(
         place, f"vec_id {kind}, unit binary, own long, visits array<long>"), "placed")
     asking = placed.select("*", F.explode("visits").alias("cell"), F.lit(True).alias("asks"))
@@ -233,9 +221,29 @@ def near_vectors(vectors: DataFrame, least: float = 0.95) -> DataFrame:
              .withColumn("answer", F.explode(F.expr("sequence(0, n_answer - 1)"))).select(columns)
              .unionByName(answering.join(sizes, "cell").withColumn("answer", mine("n_answer"))
                           .withColumn("ask", F.explode(F.expr("sequence(0, n_ask - 1)"))).select(columns)))
-    found = stored(dealt.groupBy("cell", "ask", "answer").applyInArrow(
+    return stored(dealt.groupBy("cell", "ask", "answer").applyInArrow(
         lambda group: _linked(group, least), f"vec_id {kind}, links long, other {kind}"), "found")
 
+
+def near_vectors(vectors: DataFrame, least: float = 0.95) -> DataFrame:
+    """Group vectors that are linked by a cosine of at least ``least``.
+
+    Reads ``vec_id`` (an integer, not null) and ``embedding`` and ignores other columns. Returns per vector
+    ``n_links`` (other vectors linked directly), ``component_id`` (the smallest vector reachable over links,
+    itself included) and ``kept`` (that is the vector itself). Vectors that are null, zero, or hold null or
+    non-finite values link with nothing, and vectors of different lengths don't link; each length that
+    occurs has an index of its own. No link below the cosine is ever reported; about one in a
+    thousand above it may be missed.
+    """
+    units = _units(vectors)
+    ids = vectors.select("vec_id")
+    found = None
+    for n, rows in sorted(map(tuple, units.groupBy("n").count().collect())):
+        part = _links(units.where(F.col("n") == n).drop("n"), rows, least)
+        found = part if found is None else found.unionByName(part)
+    if found is None:
+        return ids.select("vec_id", F.lit(0).cast("long").alias("n_links"),
+                          F.col("vec_id").alias("component_id"), F.lit(True).alias("kept"))
     links = found.groupBy("vec_id").agg(F.sum("links").alias("n_links"))
     group = components(found.select(F.col("vec_id").alias("a"), F.col("other").alias("b"))).withColumnRenamed(
         "node", "vec_id")

@@ -49,12 +49,13 @@ def range_hash(running: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.nd
     return mix((running[end] - running[start]) * _powers_to(len(running))[1][start])
 
 
-def word_ranges(data: np.ndarray, offsets: np.ndarray, breaks: np.ndarray = WHITE_SPACE,
+def word_ranges(data: np.ndarray, offsets: np.ndarray, breaks: np.ndarray = WHITE_SPACE, split_unspaced: bool = False,
                 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Where the words of texts laid end to end begin and end, and each text's first word.
 
     ``offsets`` has where each text begins and, last, where the last one ends; so does the third
-    result for words.
+    result for words. With ``split_unspaced``, every Chinese or Japanese character is a word, as these
+    scripts set no spaces.
     """
     if not len(data):
         return np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(len(offsets), np.int64)
@@ -63,17 +64,21 @@ def word_ranges(data: np.ndarray, offsets: np.ndarray, breaks: np.ndarray = WHIT
     begin[1:] &= ~inside[:-1]
     firsts = offsets[:-1][offsets[:-1] < offsets[1:]]
     begin[firsts] = inside[firsts]
+    if split_unspaced:
+        alone = (data >= 0xE3) & (data <= 0xE9)  # the first of three bytes
+        begin |= alone
+        begin[3:] |= alone[:-3] & inside[3:]
     stop = inside.copy()
-    stop[:-1] &= ~inside[1:]
+    stop[:-1] &= ~inside[1:] | begin[1:]
     stop[firsts[1:] - 1] = inside[firsts[1:] - 1]
     starts = np.flatnonzero(begin)
     return starts, np.flatnonzero(stop) + 1, np.searchsorted(starts, offsets)
 
 
-def word_hashes(data: np.ndarray, offsets: np.ndarray, breaks: np.ndarray = WHITE_SPACE,
+def word_hashes(data: np.ndarray, offsets: np.ndarray, breaks: np.ndarray = WHITE_SPACE, split_unspaced: bool = False,
                 ) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of all words of :func:`word_ranges`, A-Z as a-z, and each text's first word."""
-    starts, ends, firsts = word_ranges(data, offsets, breaks)
+    starts, ends, firsts = word_ranges(data, offsets, breaks, split_unspaced)
     return range_hash(prefix_hash(LOWER[data]), starts, ends), firsts
 
 

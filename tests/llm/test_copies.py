@@ -96,7 +96,7 @@ def test_benchmark_leaks(spark, docs, no_docs, texts):
              (5, "one two"), (6, " ".join(passage[:10] + ["other"] * 30)), (6, " ".join(passage))]
     benchmark = spark.createDataFrame(items, "item_id int, text string")
     found = {(r.doc_id, r.item_id) for r in benchmark_leaks(docs, benchmark).collect()}
-    assert found == {(d, i) for d in (3, 4) for i in (1, 2, 6)}
+    assert found == {(d, i) for d in (3, 4) for i in (1, 2, 6)} | {(8, 5), (9, 5)}
     assert benchmark_leaks(no_docs, benchmark).count() == 0
     assert benchmark_leaks(docs, benchmark.limit(0)).count() == 0
 
@@ -131,3 +131,43 @@ def test_a_large_group_of_copies_hides_no_other_links(spark):
     links = {r.vec_id: r.n_links for r in near_vectors(table).collect()}
     assert links[0] == 1501
     assert sum(links[i] for i in range(1, 1500)) >= 0.99 * 1499
+
+
+def test_short_and_unspaced_items_equal_brute_force(spark):
+    from ledgerflow.llm.tiling import SEED
+    # Made-up items and texts.
+    items = {1: "yes", 2: "two  Words!", 3: "私は昨日とても大きな犬を見ました", 4: "one two three four five", 5: "", 6: None, 7: "漢字"}
+    texts = {1: "Yes.", 2: "yes it is", 3: "two words", 4: "前 私は昨日とても大きな犬を見ました 後", 5: "私は昨日", 6: None, 7: "漢 字",
+             8: "so one two three four five", 9: "one two three four", 10: "yes", 11: "大きな犬を見ました私は昨日とても"}
+
+    def words(text):
+        return re.findall(r"[぀-鿿]|[a-z0-9]+", (text or "").lower())
+
+    def holds(text, item):
+        if len(item) < SEED:
+            return bool(item) and text == item
+        seeds = {tuple(text[i:i + SEED]) for i in range(len(text) - SEED + 1)}
+        covered = {j for i in range(len(item) - SEED + 1) if tuple(item[i:i + SEED]) in seeds for j in range(i, i + SEED)}
+        return len(covered) >= 0.8 * len(item)
+
+    docs = spark.createDataFrame([*texts.items(), (10, "yes")], "doc_id long, text string")
+    found = benchmark_leaks(docs, spark.createDataFrame(list(items.items()), "item_id long, text string")).collect()
+    expected = {(d, i) for d, t in texts.items() for i, item in items.items() if holds(words(t), words(item))}
+    assert {(r.doc_id, r.item_id) for r in found} == expected >= {(1, 1), (3, 2), (4, 3), (7, 7), (8, 4)}
+    assert sum(r.doc_id == 10 for r in found) == 2
+
+
+def test_vectors_of_every_length_are_linked(spark):
+    rng = np.random.default_rng(4)
+    vectors = [rng.normal(size=n) for n in (8, 8, 8, 8, 5, 5, 3, 1, 1, 1)]
+    vectors[1], vectors[5] = vectors[0] * 2, vectors[4] + 0.01
+    vectors[7:] = [np.array([2.0]), np.array([3.0]), np.array([-1.0])]
+    rows = [(i, [float(x) for x in v], "x") for i, v in enumerate(vectors)] + [(10, [], "x"), (11, [0.0], "x")]
+    found = near_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>, n string")).collect()
+
+    def linked(a, b):
+        x, y = (np.array(rows[i][1]) for i in (a, b))
+        return a == b or len(x) == len(y) and bool(x.any() and y.any()) and x @ y >= 0.95 * np.linalg.norm(x) * np.linalg.norm(y)
+
+    assert {r.vec_id: r.component_id for r in found} == _groups(range(len(rows)), linked)
+    assert {r.vec_id: r.n_links for r in found} == {a: sum(linked(a, b) for b in range(len(rows)) if b != a) for a in range(len(rows))}

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import zlib
 
+from pyspark.sql import functions as F
+
 from ledgerflow.llm.fixity import audit_replicas
 from ledgerflow.llm.grades import grade_texts, learn_grades, rate
 from ledgerflow.llm.jobs import document_languages
@@ -102,3 +104,18 @@ def test_pipeline_stages_with_repeated_ids(spark, data_root, texts):
     odd = docs.where(docs.doc_id == known.doc_id).withColumn("text", docs.doc_id.cast("string"))
     kept = corpus_pipeline.known_language(spark, docs.unionByName(odd), folder).where(f"doc_id = {known.doc_id}")
     assert [r.text for r in kept.collect()] == [known.text]
+
+
+def test_stages_with_clashing_and_missing_columns(spark, data_root):
+    import corpus_pipeline
+    folder = f"{data_root}/sf0.001"
+    docs = spark.read.parquet(f"{folder}/documents.parquet").where("doc_id < 40")
+    twice = docs.unionByName(docs.where("doc_id = 3"))
+    extra = {c: F.lit(-1) for c in ("rest", "given_doc_id", "kept", "n", "row", "digest")}
+    for name, stage in corpus_pipeline.STAGES[:4]:
+        plain = sorted(r.doc_id for r in stage(spark, twice, folder).collect())
+        rows = stage(spark, twice.withColumns(extra), folder)
+        assert rows.columns == [*docs.columns, *extra], name
+        assert sorted(r.doc_id for r in rows.collect()) == plain and rows.where("given_doc_id <> -1").count() == 0
+        if name != "known_language":  # the others need no more than ids and texts
+            assert sorted(r.doc_id for r in stage(spark, twice.select("doc_id", "text"), folder).collect()) == plain
