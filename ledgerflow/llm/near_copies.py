@@ -7,9 +7,10 @@ one table. Documents that agree in a band of coordinates are candidates, and lin
 full sets.
 
 Candidates don't need all pairs of a band's bucket: first each member is checked against one
-document of the bucket. Where that leaves a bucket in several components, the members
-outside its largest one are checked against the members of the others, so no link between
-components is missed and a large group of copies costs one check per copy.
+document of the bucket, so a large group of copies costs one check per copy. Where that leaves a
+bucket in several components, links between them are looked for by rare shingles: if two sets overlap
+enough, they share one of the few rarest shingles of each. So texts that are made from one template
+but differ too much are not compared with each other.
 """
 
 from __future__ import annotations
@@ -18,7 +19,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerflow.llm.blocks import blocks_of, stored, texts_of, utf8_bytes
@@ -109,10 +110,41 @@ def _sets_of(docs: DataFrame, ids: DataFrame) -> DataFrame:
     return stored(_full_sets(wanted).withColumnRenamed("doc_id", "member"), "sets")
 
 
-def _similar(percent: int) -> str:
-    """Condition that the sets ``shingles`` and ``shingles_a`` overlap enough."""
-    shared = "size(array_intersect(shingles, shingles_a))"
-    return f"100L * {shared} >= {int(percent)}L * (size(shingles) + size(shingles_a) - {shared})"
+def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """The pairs ``a``, ``b`` whose full sets overlap enough."""
+    shared = "size(array_intersect(shingles, shingles_b))"
+    return pairs.join(sets.withColumnRenamed("member", "a"), "a").join(
+        sets.select(F.col("member").alias("b"), F.col("shingles").alias("shingles_b")), "b"
+    ).where(f"100L * {shared} >= {int(percent)}L * (size(shingles) + size(shingles_b) - {shared})").select("a", "b")
+
+
+def _pairs_between(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Pairs of ``members`` (``member, component, size``) of different components that may be similar enough.
+
+    All shingles stand in one order: first those of a single component, then the others, rare ones
+    first. Two sets that overlap by ``percent`` differ in few shingles, so the first one they share is
+    among the first of both.
+    """
+    rows = members.join(sets, "member").select("member", "component", "size", F.explode("shingles").alias("shingle"))
+    common = rows.groupBy("shingle").agg(
+        F.count("*").alias("n"), F.min("component").alias("low"), F.max("component").alias("high")
+    ).where("low <> high").select("shingle", "n")
+    own = Window.partitionBy("member")
+    first = rows.join(common, "shingle").select(
+        "*", (F.col("size") - F.count("*").over(own) + F.row_number().over(own.orderBy("n", "shingle"))).alias("place")
+    ).where(f"place <= size * {100 - int(percent)} div 100 + 1").select("shingle", "member", "component", "size")
+    first = stored(first, "rare")
+    # Members of a shingle's largest component are not paired with each other.
+    main = first.groupBy("shingle", "component").agg(F.count("*").alias("n")).groupBy("shingle").agg(
+        F.max(F.struct("n", "component"))["component"].alias("main"), F.count("*").alias("parts")
+    ).where("parts > 1").drop("parts")
+    first = first.join(main, "shingle")
+    others = first.where("component <> main").select(
+        "shingle", *[F.col(c).alias(f"{c}_a") for c in ("member", "component", "size")])
+    return others.join(first, "shingle").where(
+        "component <> component_a AND (component = main OR member < member_a)"
+        f" AND 100 * least(size, size_a) >= {int(percent)} * greatest(size, size_a)"
+    ).select(F.col("member_a").alias("a"), F.col("member").alias("b")).distinct()
 
 
 def near_copies(docs: DataFrame, percent: int = 85) -> DataFrame:
@@ -134,31 +166,19 @@ def near_copies(docs: DataFrame, percent: int = 85) -> DataFrame:
         F.min(F.struct(F.xxhash64("member", "key"), "member")).alias("hub"), F.count("*").alias("n")
     ).where("n > 1").select("key", "hub.member").withColumnRenamed("member", "hub")
     members = stored(members.join(hubs, "key"), "buckets")
-    pairs = stored(members.where("member <> hub").select("member", "hub").distinct(), "pairs")
-    sets = _sets_of(docs, pairs.select(F.explode(F.array("member", "hub")).alias("member")))
-    links = stored(pairs.join(sets, "member").join(
-        sets.select(F.col("member").alias("hub"), F.col("shingles").alias("shingles_a")), "hub"
-    ).where(_similar(percent)).select(F.col("member").alias("a"), F.col("hub").alias("b")), "links")
+    pairs = stored(members.where("member <> hub").select(F.col("member").alias("a"), F.col("hub").alias("b")).distinct(),
+                   "pairs")
+    sets = _sets_of(docs, pairs.select(F.explode(F.array("a", "b")).alias("member")))
+    links = stored(_confirmed(pairs, sets, percent), "links")
 
-    # A bucket that still holds several components: check members outside its main one.
+    # Buckets that still hold several components; every member was in a pair with its hub.
     placed = members.join(components(links).withColumnRenamed("node", "member"), "member", "left").select(
         "key", "member", F.coalesce("component", "member").alias("component"))
-    parts = placed.groupBy("key", "component").agg(F.count("*").alias("n"))
-    main = parts.groupBy("key").agg(
-        F.max(F.struct("n", "component"))["component"].alias("main"), F.count("*").alias("parts")
-    ).where("parts > 1").drop("parts")
-    placed = stored(placed.join(main, "key").join(classes.select("member", "size", "bands"), "member"), "placed")
-    placed = placed.join(sets, "member")  # every member of a bucket was in a pair with its hub
-    left = placed.where("component <> main").select(
-        "key", *[F.col(c).alias(f"{c}_a") for c in ("member", "component", "size", "bands", "shingles")])
-    rest = left.join(placed, "key").where(
-        # Of two members outside the main component, the larger one asks; a pair meets in its
-        # first common bucket only, and sizes too far apart can't be similar.
-        "component <> component_a AND (component = main OR member < member_a)"
-        f" AND 100 * least(size, size_a) >= {int(percent)} * greatest(size, size_a)"
-        f" AND array_intersect(bands, bands_a)[0] = key AND {_similar(percent)}"
-    ).select(F.col("member_a").alias("a"), F.col("member").alias("b"))
-    links = links.unionByName(rest)
+    mixed = placed.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low <> high")
+    apart = stored(placed.join(mixed.select("key"), "key").select("member", "component").distinct().join(
+        classes.select("member", "size"), "member"), "apart")
+    pairs = stored(_pairs_between(apart, sets, percent), "pairs")
+    links = links.unionByName(_confirmed(pairs, sets, percent))
 
     group = components(links).withColumnRenamed("node", "member")
     named = classes.select("digest", "member").join(group, "member", "left").select(

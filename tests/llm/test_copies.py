@@ -171,3 +171,20 @@ def test_vectors_of_every_length_are_linked(spark):
 
     assert {r.vec_id: r.component_id for r in found} == _groups(range(len(rows)), linked)
     assert {r.vec_id: r.n_links for r in found} == {a: sum(linked(a, b) for b in range(len(rows)) if b != a) for a in range(len(rows))}
+
+
+def test_texts_of_one_template_equal_brute_force(spark):
+    rng = np.random.default_rng(8)
+    template, fillers = [f"t{i}" for i in range(90)], [f"f{i}" for i in range(12)]
+    rows = []
+    for i in range(240):  # made-up letters that differ in one to four words, some of them drawn from a few
+        words = list(template)
+        for place in rng.choice(90, size=1 + i % 4, replace=False):
+            words[place] = fillers[i % 12] if i % 3 == 0 else f"w{rng.integers(1 << 40)}"
+        rows.append((i, " ".join(words)))
+    sets = [{tuple(text.split()[k:k + 5]) for k in range(86)} for _, text in rows]
+    linked = {(a, b) for a, x in enumerate(sets) for b, y in enumerate(sets) if 100 * len(x & y) >= 85 * len(x | y)}
+    found = near_copies(spark.createDataFrame(rows, "doc_id long, text string").repartition(4)).collect()
+    expected = _groups(range(len(rows)), lambda a, b: (a, b) in linked)
+    assert {r.doc_id: r.component_id for r in found} == expected
+    assert 20 < len(set(expected.values())) < 200
