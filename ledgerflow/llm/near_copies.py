@@ -19,7 +19,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerflow.llm.blocks import blocks_of, stored, texts_of, utf8_bytes
@@ -28,6 +28,7 @@ from ledgerflow.llm.words import mix, shingle_hashes, word_hashes
 
 SHINGLE = 5
 BANDS, ROWS = 20, 4  # a pair with similarity 0.85 shares no band once in two million times
+CELLS = 64  # a power of two
 _CIRCLE = 1 << 20
 
 _ranks: list[np.ndarray] = []  # the second permutation, cut into all its slices
@@ -118,32 +119,62 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     ).where(f"100L * {shared} >= {int(percent)}L * (size(shingles) + size(shingles_b) - {shared})").select("a", "b")
 
 
+def _rarest(shared: DataFrame, percent: int) -> DataFrame:
+    """Per member its first shingles in the common order, and how many of the shared ones fall in each cell.
+
+    ``shared`` holds a list of ``n, shingle`` per member: its shingles that other components have too.
+    The order puts a member's other shingles first; ``own`` counts them.
+    """
+    def pick(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            lists = batch.column("shared")
+            ends = np.cumsum(lists.value_lengths().to_numpy())
+            counts, shingles = (lists.flatten().field(name).to_numpy() for name in ("n", "shingle"))
+            own, rare, cells = [], [], []
+            for size, start, end in zip(batch.column("size").to_pylist(), [0, *ends[:-1]], ends):
+                found = shingles[start:end]
+                own.append(size - len(found))
+                wanted = max(0, size * (100 - percent) // 100 + 1 - own[-1])
+                rare.append(found[np.lexsort((found, counts[start:end]))[:wanted]])
+                cells.append(np.bincount(found & (CELLS - 1), minlength=CELLS).astype(np.int32))
+            yield pa.RecordBatch.from_arrays(
+                [*(batch.column(c) for c in ("member", "component", "size")), pa.array(own, pa.int64()),
+                 pa.array(rare, pa.list_(pa.int64())), pa.array(cells, pa.list_(pa.int32()))],
+                names=["member", "component", "size", "own", "rare", "cells"])
+    kind = shared.schema["member"].dataType.simpleString()
+    return shared.mapInArrow(
+        pick, f"member {kind}, component {kind}, size long, own long, rare array<long>, cells array<int>")
+
+
 def _pairs_between(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Pairs of ``members`` (``member, component, size``) of different components that may be similar enough.
 
     All shingles stand in one order: first those of a single component, then the others, rare ones
     first. Two sets that overlap by ``percent`` differ in few shingles, so the first one they share is
-    among the first of both.
+    among the first of both. What they share is also bounded by what each has left after it, and
+    by the smaller count in every cell of hashes; pairs that these bounds rule out are never compared.
     """
     rows = members.join(sets, "member").select("member", "component", "size", F.explode("shingles").alias("shingle"))
     common = rows.groupBy("shingle").agg(
         F.count("*").alias("n"), F.min("component").alias("low"), F.max("component").alias("high")
     ).where("low <> high").select("shingle", "n")
-    own = Window.partitionBy("member")
-    first = rows.join(common, "shingle").select(
-        "*", (F.col("size") - F.count("*").over(own) + F.row_number().over(own.orderBy("n", "shingle"))).alias("place")
-    ).where(f"place <= size * {100 - int(percent)} div 100 + 1").select("shingle", "member", "component", "size")
-    first = stored(first, "rare")
+    shared = rows.join(common, "shingle").groupBy("member", "component", "size").agg(
+        F.collect_list(F.struct("n", "shingle")).alias("shared"))
+    first = stored(_rarest(shared, int(percent)), "rare").select(
+        "member", "component", "size", "own", "cells", F.posexplode("rare").alias("place", "shingle")
+    ).withColumn("rest", F.expr("size - own - place")).drop("own", "place")
     # Members of a shingle's largest component are not paired with each other.
     main = first.groupBy("shingle", "component").agg(F.count("*").alias("n")).groupBy("shingle").agg(
         F.max(F.struct("n", "component"))["component"].alias("main"), F.count("*").alias("parts")
     ).where("parts > 1").drop("parts")
     first = first.join(main, "shingle")
     others = first.where("component <> main").select(
-        "shingle", *[F.col(c).alias(f"{c}_a") for c in ("member", "component", "size")])
+        "shingle", *[F.col(c).alias(f"{c}_a") for c in ("member", "component", "size", "rest", "cells")])
+    enough = f">= {int(percent)} * (size + size_a)"
     return others.join(first, "shingle").where(
         "component <> component_a AND (component = main OR member < member_a)"
-        f" AND 100 * least(size, size_a) >= {int(percent)} * greatest(size, size_a)"
+        f" AND {100 + int(percent)} * least(rest, rest_a) {enough}"
+        f" AND {100 + int(percent)} * aggregate(zip_with(cells, cells_a, (x, y) -> least(x, y)), 0L, (s, x) -> s + x) {enough}"
     ).select(F.col("member_a").alias("a"), F.col("member").alias("b")).distinct()
 
 
