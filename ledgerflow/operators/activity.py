@@ -2,8 +2,8 @@
 
 Every function takes a :class:`~ledgerflow.plans.star.Mart` (or the clean tables) and returns a
 lazy DataFrame. Day filters name the fact's partition column ``EVENT_DATE``, so they prune date
-folders at the scan. Dimension joins are broadcast behind a size check; users are never
-broadcast. Aggregations are partial (map-side) before any shuffle, which keeps hot users cheap.
+folders at the scan. Spark sizes the dimension joins itself. Aggregations are partial (map-side)
+before any shuffle, which keeps hot users cheap.
 """
 
 from __future__ import annotations
