@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ledgerflow.operators.series import cumulative, with_previous
+from ledgerflow.operators.series import cumulative, cumulative_of_many, with_previous
 from ledgerflow.operators.sets import exclusive_members, union_by_name
 from ledgerflow.plans.star import VALUE_DIMENSIONS
 
@@ -206,13 +206,13 @@ def user_net_flow(mart) -> DataFrame:
 def running_balance(mart, bucket_seconds: int = 3600) -> DataFrame:
     """Net balance per user and currency after each transfer; rows at the same time share one.
 
-    Deposits count +AMOUNT and withdrawals -AMOUNT. The running sum is split into time buckets
-    per (user, currency), so a heavy user's history is spread over many tasks.
+    Deposits count +AMOUNT and withdrawals -AMOUNT. The running sum of a heavy user is split into
+    time buckets, so that history is spread over many tasks.
     """
-    rows = _of(mart, *TRANSFERS)
+    rows = _of(mart, *TRANSFERS).select("USER_ID", "CURRENCY_NAME", "EVENT_TIMESTAMP", "EVENT_NAME", "AMOUNT")
     signed = F.when(F.col("EVENT_NAME") == "deposit", F.col("AMOUNT")).otherwise(-F.col("AMOUNT"))
-    out = cumulative(rows, ["USER_ID", "CURRENCY_NAME"], "EVENT_TIMESTAMP",
-                     sums={"balance": signed.cast(MONEY)}, bucket_seconds=bucket_seconds)
+    out = cumulative_of_many(rows, ["USER_ID", "CURRENCY_NAME"], "EVENT_TIMESTAMP",
+                             sums={"balance": signed.cast(MONEY)}, bucket_seconds=bucket_seconds)
     return out.select(
         F.col("USER_ID").alias("user_id"), F.col("CURRENCY_NAME").alias("currency_name"),
         F.col("EVENT_TIMESTAMP").alias("event_timestamp"), F.col("EVENT_NAME").alias("event_name"),
@@ -347,8 +347,8 @@ def quick_withdrawals(mart, window_hours: float = 24.0, bucket_seconds: int = 36
         F.col("EVENT_TIMESTAMP").alias("_wts"), F.col("AMOUNT").cast(MONEY).alias("_wamt"),
         "_copies", F.lit(role).alias("_role")) for role, at in probe_at.items()]
     timeline = deposits.unionByName(probes[0]).unionByName(probes[1])
-    totals = cumulative(timeline, keys, "_t", sums={"_cn": F.col("_n"), "_cs": F.col("_amt")},
-                        maxes={"_cm": F.col("_dep_ts")}, bucket_seconds=bucket_seconds)
+    totals = cumulative_of_many(timeline, keys, "_t", sums={"_cn": F.col("_n"), "_cs": F.col("_amt")},
+                                maxes={"_cm": F.col("_dep_ts")}, bucket_seconds=bucket_seconds)
     w_key = [*keys, "_wts", "_wamt"]
     hi, lo = F.col("_role") == "hi", F.col("_role") == "lo"
     # Each withdrawal has exactly one probe of each role; one aggregation pairs them.

@@ -4,6 +4,9 @@ A window partitioned only by a key sends all of that key's rows to one task. The
 split each key's timeline into time buckets: per-bucket partial results are computed in
 parallel, carried across buckets through a small per-key table (one row per bucket), and
 finished inside each bucket.
+
+Where keys are many and most have few rows, as users do, the buckets hold a row or two each and cost more
+than they save. :func:`by_weight` tells such keys from the heavy ones.
 """
 
 from __future__ import annotations
@@ -12,6 +15,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 _MICROS = 1_000_000
+ROWS_TOGETHER = 500_000  # rows that one task may hold of keys that share a hash
+KEY_HASHES = 65_536
 
 
 def time_bucket(ts: Column | str, seconds: int) -> Column:
@@ -64,6 +69,29 @@ def cumulative(df: DataFrame, keys: list[str], ts: str, sums: dict[str, Column]
     return result.unionByName(untimed.withColumns(nulls))
 
 
+def by_weight(df: DataFrame, keys: list[str], rows_together: int = ROWS_TOGETHER) -> tuple[DataFrame, DataFrame]:
+    """The rows of keys that a task can hold whole, and the rows of heavy keys.
+
+    Rows are counted by a hash of their keys, so the counts stay few however many keys there are; a light
+    key that shares its hash with a heavy one goes along with it.
+    """
+    hashed = df.withColumn("_hash", F.pmod(F.xxhash64(*keys), F.lit(KEY_HASHES)))
+    heavy = F.broadcast(hashed.groupBy("_hash").count().where(F.col("count") > rows_together).select("_hash"))
+    return tuple(hashed.join(heavy, "_hash", how).select(df.columns) for how in ("left_anti", "left_semi"))
+
+
+def cumulative_of_many(df: DataFrame, keys: list[str], ts: str, sums: dict[str, Column] | None = None,
+                       maxes: dict[str, Column] | None = None, bucket_seconds: int = 3600,
+                       rows_together: int = ROWS_TOGETHER) -> DataFrame:
+    """:func:`cumulative` for many keys: rows are shuffled once, and only heavy keys are split into buckets."""
+    light, heavy = by_weight(df, keys, rows_together)
+    upto = Window.partitionBy(*keys).orderBy(ts).rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    timed = F.col(ts).isNotNull()
+    totals = {name: F.when(timed, total(F.when(timed, value)).over(upto))
+              for total, columns in ((F.sum, sums), (F.max, maxes)) for name, value in (columns or {}).items()}
+    return light.withColumns(totals).unionByName(cumulative(heavy, keys, ts, sums, maxes, bucket_seconds))
+
+
 def with_previous(df: DataFrame, keys: list[str], ts: str, cols: list[str],
                   bucket_seconds: int = 86_400, prefix: str = "prev_") -> DataFrame:
     """Add the previous row's ``ts`` and ``cols`` per key in time order (null for the first).

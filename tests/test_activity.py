@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
+import contextlib
 import datetime as dt
+import io
 import random
 from decimal import Decimal
 
 from pyspark.sql import functions as F
 
 from ledgerflow.operators import activity as A
-from ledgerflow.operators.series import cumulative, with_previous
+from ledgerflow.operators.series import cumulative, cumulative_of_many, with_previous
 from helpers import assert_same_rows
 
 ACTIVITY_SCHEMA = ("EVENT_TIMESTAMP timestamp, USER_ID string, AMOUNT decimal(28,8), "
@@ -103,6 +105,30 @@ def test_running_balance_matches_brute_force(spark):
     assert_same_rows([tuple(r) for r in got.collect()], expected)
 
 
+def _shuffles(df) -> int:
+    """Shuffles that took place when the rows were collected."""
+    df.collect()
+    out = io.StringIO()
+    with contextlib.redirect_stdout(out):
+        df.explain()
+    return out.getvalue().split("== Initial Plan ==")[0].count("ShuffleQueryStage")
+
+
+def test_running_balance_shuffles_rows_of_light_users_once(spark):
+    balance = A.running_balance(RowsMart(spark, _random_transfers(5)))
+    assert _shuffles(balance) <= 2  # the rows, and their counts by hash
+
+
+def test_cumulative_of_many_is_the_same_for_light_and_heavy_keys(spark):
+    rows = [(k, _t(f"2024-03-0{d} 0{h}:00:00") if h else None, d * h) for k in ("a", "b", None)
+            for d in (1, 2, 3) for h in (0, 1, 5, 5)] + [("c", _t("2024-03-01 00:00:00"), 7)]
+    df = spark.createDataFrame(rows, "key string, ts timestamp, v long")
+    expected = [(k, t, v, t and sum(x for kk, tt, x in rows if kk == k and tt and tt <= t)) for k, t, v in rows]
+    for rows_together in (0, 5, 1000):
+        got = cumulative_of_many(df, ["key"], "ts", sums={"s": F.col("v")}, rows_together=rows_together)
+        assert_same_rows([tuple(r) for r in got.collect()], expected)
+
+
 def test_quick_withdrawals_matches_brute_force(spark):
     rows = _random_transfers(11)
     rows += [_dep("2024-03-10 00:00:00", "edge", 1), _wd("2024-03-11 00:00:00", "edge", 1),
