@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ledgerflow.operators.series import cumulative, cumulative_of_many, with_previous
+from ledgerflow.operators.series import ROWS_TOGETHER, by_weight, cumulative, cumulative_of_many
 from ledgerflow.operators.sets import exclusive_members, union_by_name
 from ledgerflow.plans.star import VALUE_DIMENSIONS
 
@@ -477,19 +477,29 @@ def active_users_any_range(sketches: DataFrame, start: str, end: str) -> DataFra
         F.hll_sketch_estimate(F.hll_union_agg("users").over(upto)), F.lit(0)).cast("long").alias("active_users"))
 
 
-def user_sessions(mart, max_gap_s: float = 1800.0) -> DataFrame:
+def _joined_sessions(rows: DataFrame, keys: list[str], max_gap_s: float) -> DataFrame:
+    """Sessions of the same keys with at most ``max_gap_s`` seconds between them, made into one."""
+    in_order = Window.partitionBy(*keys).orderBy("session_start")
+    gap = (F.unix_micros("session_start") - F.unix_micros(F.lag("session_end").over(in_order))) / F.lit(1_000_000.0)
+    marked = rows.withColumn("_start", F.when(gap <= max_gap_s, F.lit(None)).otherwise(F.col("session_start")))
+    named = marked.withColumn("session_start", F.max("_start").over(in_order))
+    counts = [c for c in rows.columns if c.startswith("n_")]
+    return named.groupBy(*keys, "session_start").agg(
+        F.max("session_end").alias("session_end"), *[F.sum(c).alias(c) for c in counts])
+
+
+def user_sessions(mart, max_gap_s: float = 1800.0, rows_together: int = ROWS_TOGETHER) -> DataFrame:
     """Each user's activity in sessions that end after more than ``max_gap_s`` seconds without any.
 
-    Rows of one user and time are counted first; a session is then named by the latest start at or
-    before a time, found in time buckets, so a heavy user's history is spread over many tasks.
+    Every row begins as a session of its own. Those of most users are joined in one task. A heavy user's are
+    joined day by day in many tasks first; what is left is few, as sessions of one user lie apart in time.
     """
     kinds = {"n_logins": "login", "n_deposits": "deposit", "n_withdrawals": "withdrawal"}
-    times = mart.activity().where("USER_ID IS NOT NULL AND EVENT_TIMESTAMP IS NOT NULL").groupBy(
-        F.col("USER_ID").alias("user_id"), F.col("EVENT_TIMESTAMP").alias("at")).agg(
-        *[F.count_if(F.col("EVENT_NAME") == kind).alias(name) for name, kind in kinds.items()])
-    rows = with_previous(times, ["user_id"], "at", [])
-    gap = (F.unix_micros("at") - F.unix_micros("prev_at")) / F.lit(1_000_000.0)
-    rows = rows.withColumn("_start", F.when(gap <= max_gap_s, F.lit(None)).otherwise(F.col("at")))
-    rows = cumulative(rows, ["user_id"], "at", maxes={"session_start": F.col("_start")}, bucket_seconds=86_400)
-    return rows.groupBy("user_id", "session_start").agg(
-        F.max("at").alias("session_end"), *[F.sum(name).alias(name) for name in kinds])
+    rows = mart.activity().where("USER_ID IS NOT NULL AND EVENT_TIMESTAMP IS NOT NULL").select(
+        F.col("USER_ID").alias("user_id"), F.col("EVENT_TIMESTAMP").alias("session_start"),
+        F.col("EVENT_TIMESTAMP").alias("session_end"),
+        *[F.coalesce(F.col("EVENT_NAME") == kind, F.lit(False)).cast("long").alias(name) for name, kind in kinds.items()])
+    light, heavy = by_weight(rows, ["user_id"], rows_together)
+    daily = _joined_sessions(heavy.withColumn("_day", F.to_date("session_start")), ["user_id", "_day"], max_gap_s)
+    return _joined_sessions(light, ["user_id"], max_gap_s).unionByName(
+        _joined_sessions(daily.drop("_day"), ["user_id"], max_gap_s))

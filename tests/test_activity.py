@@ -129,6 +129,20 @@ def test_cumulative_of_many_is_the_same_for_light_and_heavy_keys(spark):
         assert_same_rows([tuple(r) for r in got.collect()], expected)
 
 
+def test_sessions_are_the_same_for_light_and_heavy_users(spark):
+    rows = [_login("2024-03-01 23:40:00", "a"), _login("2024-03-01 23:40:00", "a"), _dep("2024-03-02 00:10:00", "a", 1),
+            _wd("2024-03-02 00:40:01", "a", 1), _login("2024-03-04 10:00:00", "a"), _login("2024-03-01 23:50:00", "b"),
+            _login(None, "a"), _login("2024-03-01 10:00:00", None)]
+    expected = [("a", _t("2024-03-01 23:40:00"), _t("2024-03-02 00:10:00"), 2, 1, 0),
+                ("a", _t("2024-03-02 00:40:01"), _t("2024-03-02 00:40:01"), 0, 0, 1),
+                ("a", _t("2024-03-04 10:00:00"), _t("2024-03-04 10:00:00"), 1, 0, 0),
+                ("b", _t("2024-03-01 23:50:00"), _t("2024-03-01 23:50:00"), 1, 0, 0)]
+    for rows_together in (0, 3, 1000):
+        got = A.user_sessions(RowsMart(spark, rows), rows_together=rows_together)
+        assert_same_rows([tuple(r) for r in got.collect()], expected)
+    assert _shuffles(A.user_sessions(RowsMart(spark, rows))) <= 2
+
+
 def test_quick_withdrawals_matches_brute_force(spark):
     rows = _random_transfers(11)
     rows += [_dep("2024-03-10 00:00:00", "edge", 1), _wd("2024-03-11 00:00:00", "edge", 1),
