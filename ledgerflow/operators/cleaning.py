@@ -20,6 +20,22 @@ def dedup_keep_first(df: DataFrame, key: str, order: str = "src_line") -> DataFr
     return df.withColumn("_first_rank", rank).where(F.col("_first_rank") == 1).drop("_first_rank")
 
 
+def repeated_keys(df: DataFrame, key: str) -> DataFrame:
+    """Non-null keys that more than one row has."""
+    return df.where(F.col(key).isNotNull()).groupBy(key).count().where(F.col("count") > 1).select(key)
+
+
+def dedup_repeated(df: DataFrame, key: str, repeated: DataFrame, order: str = "src_line") -> DataFrame:
+    """:func:`dedup_keep_first` for rows whose :func:`repeated_keys` are known: only their rows are compared.
+
+    All others stay where they are, so a file with few repeated keys is hardly shuffled.
+    """
+    marked = df.join(repeated.withColumn("_again", F.lit(True)), key, "left")
+    alone = F.col("_again").isNull() & F.col(key).isNotNull()
+    once, again = (marked.where(rows).select(df.columns) for rows in (alone, ~alone))
+    return once.unionByName(dedup_keep_first(again, key, order))
+
+
 def fill_null(df: DataFrame, column: str, value=0) -> DataFrame:
     """Set nulls in ``column`` to ``value``, keeping the column's type."""
     dtype = df.schema[column].dataType

@@ -45,6 +45,8 @@ REJECT_NOT_LOGIN = "not_login"
 REJECT_NEGATIVE = "negative_amount"
 REJECT_MISSING = "missing_field"
 
+IDS_TO_SEND = 3_000_000  # repeated ids that every task may be sent; more are matched by a shuffle
+
 RUN_LOG = "STEP_LOG"
 LOG_SCHEMA = T.StructType([
     T.StructField("run_id", T.StringType()),
@@ -83,8 +85,10 @@ def _data_columns(df: DataFrame) -> list[str]:
 
 
 def apply_step(df: DataFrame, step: str, rule: CleaningRule,
-               drop_incomplete: bool = True) -> DataFrame:
-    """One cleaning step of ``rule`` on ``df``."""
+               drop_incomplete: bool = True, repeated: DataFrame | None = None) -> DataFrame:
+    """One cleaning step of ``rule`` on ``df``, whose repeated ids may be known."""
+    if step == "dedup" and repeated is not None:
+        return C.dedup_repeated(df, rule.id_column, repeated, ORDER_COLUMN)
     if step == "dedup":
         return C.dedup_keep_first(df, rule.id_column, ORDER_COLUMN)
     if step == "fill_na":
@@ -190,6 +194,15 @@ def _observed(df: DataFrame, step: str, seen: dict[str, Observation]) -> DataFra
     return df.observe(seen[step], F.count(F.lit(1)).alias("n"))
 
 
+def _stored_repeats(wh: Warehouse, staged: DataFrame, rule: CleaningRule) -> DataFrame:
+    """The ids that repeat in a staged file, written first so that their number is known."""
+    seen: dict[str, Observation] = {}
+    name = f"{rule.staging_table_name}_REPEATED"
+    wh.replace(_observed(C.repeated_keys(staged, rule.id_column), "repeated", seen), "work", name)
+    repeated = wh.read("work", name)
+    return F.broadcast(repeated) if seen["repeated"].get["n"] <= IDS_TO_SEND else repeated
+
+
 def _first_failing(steps: list[tuple[str, DataFrame]]) -> int:
     """The index of the first step whose rows can't be made; the last one if all can."""
     for i, (_, df) in enumerate(steps[:-1]):
@@ -204,8 +217,8 @@ def clean_file(wh: Warehouse, rows: DataFrame, rule: CleaningRule, keep_steps: b
                drop_incomplete: bool = True, log: StepLog | None = None) -> list[tuple[str, int]]:
     """Stage, clean and publish one landed file; returns the rows after each step.
 
-    All steps after the first run as one Spark job, which also counts their rows, so they begin and end
-    together. If it fails, the steps are run one by one to find and log the one at fault.
+    Ids that repeat are looked up in the staged rows. Then all steps after the first run as one Spark job,
+    which also counts their rows, so they begin and end together. If it fails, the steps are run one by one to find and log the one at fault.
     """
     log = log or StepLog(None, "", rule.table_name)
     names = list(enumerate(["stage", *executed_steps(rule), "final"], start=1))
@@ -221,11 +234,13 @@ def clean_file(wh: Warehouse, rows: DataFrame, rule: CleaningRule, keep_steps: b
         log.add("end", names[:1], counts=counts)
 
         staged = unit.read("raw", rule.staging_table_name)
-        plain, df = [], staged
+        plain, df, repeated = [], staged, None
         for number, step in names[1:-1]:
             try:
-                plain.append((step, apply_step(plain[-1][1] if plain else staged, step, rule, drop_incomplete)))
-                df = _observed(apply_step(df, step, rule, drop_incomplete), step, seen)
+                if step == "dedup":
+                    repeated = _stored_repeats(unit, staged, rule)
+                plain.append((step, apply_step(plain[-1][1] if plain else staged, step, rule, drop_incomplete, repeated)))
+                df = _observed(apply_step(df, step, rule, drop_incomplete, repeated), step, seen)
             except Exception as error:  # the step doesn't fit the table's columns
                 log.add("start", names[1:number])
                 if plain:

@@ -147,7 +147,7 @@ class Warehouse:
         folder = f"{slot}{SLOT_END}{unique}" if slot else unique
         writer = df.write.partitionBy(*partition_by) if partition_by else df.write
         path = f"{self.path(layer, name)}/part={folder}"
-        writer.parquet(path)
+        writer.option("compression", "zstd").parquet(path)  # hexadecimal ids take half the space
         fields = [T.StructField(f.name, f.dataType) for f in df.schema]  # every stored column may hold nulls
         self._publish({"tables": {f"{layer}/{name}": {
             "schema": T.StructType(fields).jsonValue(), "parts": {slot or unique: folder}, "replace": replace}}, "marks": {}})

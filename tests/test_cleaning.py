@@ -96,3 +96,13 @@ def test_rows_are_counted_while_a_file_is_written(spark, scratch):
     assert dict(counts) == {"stage": 6, "dedup": 5, "fill_na": 5, "drop_negatives": 2, "event_name": 2, "final": 2}
     empty = E.clean_file(Warehouse(spark, f"{scratch}/empty"), landed.limit(0), DEPOSIT_RULE)
     assert set(dict(empty).values()) == {0}
+
+
+def test_only_rows_of_repeated_ids_are_compared(spark):
+    rows = [(1, 1, "a"), (2, 2, "b"), (3, 1, "c"), (4, None, "d"), (5, None, "e"), (6, 3, "f"), (6, 3, "f")]
+    df = spark.createDataFrame(rows, "src_line long, id long, v string")
+    repeated = C.repeated_keys(df, "id")
+    assert sorted(r.id for r in repeated.collect()) == [1, 3]
+    got = C.dedup_repeated(df, "id", repeated)
+    assert got.columns == df.columns
+    assert sorted(r.v for r in got.collect()) == ["a", "b", "d", "f"]
