@@ -112,13 +112,19 @@ def fact_by_day(wh: Warehouse, layer: str = DAILY_STAR_LAYER) -> DataFrame:
 
 
 def _add(unit: Warehouse, layer: str, activity: DataFrame, day, slot: str) -> None:
-    """Unseen members of some activity rows, then the rows themselves under a slot of the fact."""
-    members = union_by_name(*[activity.select(F.lit(spec.table).alias("DIM"), F.col(spec.source_column).alias("VALUE"))
-                              for spec in ST.VALUE_DIMENSIONS])
+    """Unseen members of some activity rows, then the rows themselves under a slot of the fact.
+
+    Rows of one ``day`` go to one folder, so they are written as they are read; without it, they are sorted by
+    date first.
+    """
+    found = activity.select(*[spec.source_column for spec in ST.VALUE_DIMENSIONS]).distinct()
+    members = found.select(F.inline(F.array(*[
+        F.struct(F.lit(spec.table).alias("DIM"), F.col(spec.source_column).alias("VALUE")) for spec in ST.VALUE_DIMENSIONS])))
     load_increment_dimensions(unit, layer, members, day)
     stacked = _stacked(unit, layer)
     dims = {spec.table: dimension_view(stacked, spec) for spec in ST.VALUE_DIMENSIONS}
-    unit.append(ST.by_date(ST.build_fact(activity, dims)), layer, ST.FACT_TABLE, ["EVENT_DATE"], slot)
+    fact = ST.build_fact(activity, dims)
+    unit.append(ST.by_date(fact) if day is None else fact, layer, ST.FACT_TABLE, ["EVENT_DATE"], slot)
 
 
 def append_delivery(wh: Warehouse, clean: dict[str, DataFrame], delivery: str, layer: str = DELIVERY_LAYER) -> bool:

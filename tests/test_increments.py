@@ -68,3 +68,13 @@ def test_daily_fact_equals_full_fact_and_resumes(spark, warehouse, data_root, mo
         assert sorted(r.ID for r in rows) == list(range(1, len(rows) + 1))
         by_id = sorted(rows, key=lambda r: r.ID)
         assert [r.FIRST_DAY for r in by_id] == sorted(r.FIRST_DAY for r in by_id)
+
+
+def test_rows_of_one_date_are_written_as_they_are_read(spark, warehouse, data_root, monkeypatch):
+    def sort_again(fact):
+        raise AssertionError("rows of one date need no sorting by date")
+
+    source = f"{data_root}/sf0.001"
+    expected = jobs.fact_user_activities(spark, source).count()
+    monkeypatch.setattr(ST, "by_date", sort_again)
+    assert jobs.fact_daily_append(spark, source).count() == expected
