@@ -24,7 +24,7 @@ def test_csv_landing_reads_text_cells_in_file_order(spark, scratch):
     typed = parse_landed(rows)
     assert typed.where("amount IS NULL").count() == 1000
     names = sorted(r.file_name for r in landing.listing().collect())
-    assert names == ["deposit.csv"]
+    assert names == ["Event.csv", "deposit.csv"]
 
 
 def test_manifest_matches_trimmed_names_case_sensitively(spark):
