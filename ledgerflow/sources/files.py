@@ -42,6 +42,18 @@ def list_files(spark: SparkSession, pattern: str) -> list[StoredFile]:
     return sorted(found, key=lambda file: file.path)
 
 
+def landed_entries(spark: SparkSession, folder: str) -> list[StoredFile]:
+    """What lies directly in ``folder``, by path; a folder counts as one file with the size of its parts."""
+    store, place = _store(spark, folder)
+    found = []
+    for status in store.listStatus(place) if store.exists(place) else []:
+        path = status.getPath()
+        if not path.getName().startswith((".", "_")):
+            size = store.getContentSummary(path).getLength() if status.isDirectory() else status.getLen()
+            found.append(StoredFile(path.toString(), size, status.getModificationTime()))
+    return sorted(found, key=lambda file: file.path)
+
+
 def names_in(spark: SparkSession, folder: str) -> list[str]:
     """Names of all files and folders directly in ``folder``; none if it doesn't exist."""
     store, place = _store(spark, folder)

@@ -19,7 +19,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ledgerflow.functions import cells
-from ledgerflow.sources.files import list_files
+from ledgerflow.sources.files import landed_entries, list_files
+from ledgerflow.sources.records import read_records
 
 # Row tables that hold each landed file's rows in a TableLanding folder.
 DEFAULT_ROW_TABLES = {
@@ -67,16 +68,21 @@ class TableLanding:
 
 
 class CsvLanding:
-    """A folder of landed CSV files with a header line."""
+    """A folder of landed CSV files with a header line.
+
+    A large file may land in parts, as Spark writes it: a folder with the file's name, whose parts each have
+    the header and follow one another by name.
+    """
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = folder.rstrip("/")
+        self._read: dict[tuple, DataFrame] = {}  # by the files' sizes and times
 
     def listing(self) -> DataFrame:
         """One row per landed file, empty ones included, without reading their contents."""
         landed = [(f.name, f.size, _dt.datetime.fromtimestamp(f.modified_ms / 1000, _dt.timezone.utc))
-                  for f in list_files(self.spark, self.folder)]
+                  for f in landed_entries(self.spark, self.folder)]
         return self.spark.createDataFrame(landed, LISTING_SCHEMA)
 
     def has_rows(self, file_name: str) -> bool:
@@ -87,19 +93,28 @@ class CsvLanding:
 
         Quoted cells follow RFC 4180: a doubled quote inside quotes is one quote character, and they may
         hold commas and line breaks. A file with line breaks in cells has lines with an odd number
-        of quotes; only such a file is read in one piece, all others are split among tasks.
+        of quotes; its records are found first. All files are split among tasks.
 
-        One file is read per call. Its splits are planned in offset order and ids are taken on
+        The splits of a single file are planned in offset order and ids are taken on
         the scan, before any shuffle, so ``monotonically_increasing_id`` follows file order
         (unique, increasing, not dense).
         """
         path = f"{self.folder}/{file_name}"
+        files = tuple(list_files(self.spark, path))
+        if (path, files) not in self._read:
+            self._read[path, files] = self._rows(path, len(files) > 1)
+        return self._read[path, files]
+
+    def _rows(self, path: str, in_parts: bool) -> DataFrame:
         quotes = F.length("value") - F.length(F.replace("value", F.lit('"'), F.lit("")))
-        broken = not self.spark.read.text(path).where(quotes % 2 == 1).isEmpty()
-        df = (self.spark.read.option("header", True).option("inferSchema", False)
-              .option("escape", '"').option("mode", "PERMISSIVE").option("nullValue", None)
-              .option("multiLine", broken).csv(path))
-        return df.select(F.monotonically_increasing_id().alias(ORDER_COLUMN), *df.columns)
+        broken = in_parts or not self.spark.read.text(path).where(quotes % 2 == 1).isEmpty()
+        options = {"escape": '"', "mode": "PERMISSIVE"}
+        df = self.spark.read.options(header=True, inferSchema=False, multiLine=broken, **options).csv(path)
+        if not broken:
+            return df.select(F.monotonically_increasing_id().alias(ORDER_COLUMN), *df.columns)
+        columns = ", ".join(f"`{c.replace('`', '``')}` STRING" for c in df.columns)
+        return read_records(self.spark, path).select(
+            ORDER_COLUMN, F.from_csv("record", columns, options).alias("cells")).select(ORDER_COLUMN, "cells.*")
 
 
 def parse_landed(rows: DataFrame, id_columns: tuple[str, ...] = ("id",)) -> DataFrame:
