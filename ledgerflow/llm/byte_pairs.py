@@ -1,19 +1,20 @@
 """Byte-level BPE: encode whole texts to token ids and decode them again.
 
-Spark deals out the documents; each task keeps an in-process DuckDB connection that holds the
-merge table, and encodes the distinct words of a block of texts there with recursive queries: the
-rows are token positions, every step joins neighbours with the merge table and contracts each
-word's leftmost minimum-rank pair, and a word leaves the recursion once no neighbours merge; words that are a token need no step. An
-ordered aggregation joins the bytes of the tokens back. Documents are then put together from their
-encoded words. Memory is bounded by the block and the word table, never by a partition.
+Spark deals out the documents; each task cuts a block of texts into pieces by the split pattern and
+encodes the distinct pieces that it has not met yet, all at once in numpy: a matrix holds the pieces
+that have equally many tokens, and every step merges the leftmost lowest-ranked pair of each row, so
+that the matrix loses a column and takes in the pieces of the next length. Documents are then put
+together from their encoded pieces, and decoded by taking each id's bytes from the vocabulary. Memory
+is bounded by the block and the table of pieces, never by a partition.
 """
 
 from __future__ import annotations
 
 import base64
 import os
-import re
+from collections import defaultdict
 from collections.abc import Iterator
+from heapq import heapify, heappop, heappush
 
 import numpy as np
 import pyarrow as pa
@@ -21,169 +22,125 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerflow.llm.blocks import blocks_of, file_bytes, texts_of, utf8_bytes
+from ledgerflow.llm.blocks import blocks_of, file_bytes, texts_of
 
 # The published split pattern of the rank files: contractions, then letters, digits or other
 # signs with one leading space, then white space.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-# A single space between two visible characters always starts a new piece of SPLIT, whatever
-# stands around it, so texts can be cut there and the parts encoded (and remembered) alone.
-_CUT = re.compile(r"(?<=\S) (?=\S)")
-_GAPS = re.compile(r"\s\s|^\s|\s\Z")  # without these, every space is such a cut
-
 BLOCK_BYTES = 4_000_000
-WORDS_KEPT = 900_000
-WORDS_PER_QUERY = 20_000
-LONG_WORD = 256
-
-# One step contracts the leftmost minimum-rank pair of every word that still has one.
-CONTRACT = """
-WITH RECURSIVE state(word, pos, tok, live) AS (
-    SELECT word, pos, tok, true FROM symbols
-  UNION ALL
-    (WITH best AS (
-        SELECT l.word, min((m.id::BIGINT << 32) + l.pos) AS pick
-        FROM state l JOIN state r ON r.word = l.word AND r.pos = l.pos + 1
-                     JOIN merges m ON m.a = l.tok AND m.b = r.tok
-        WHERE l.live GROUP BY l.word)
-    SELECT s.word, CASE WHEN s.pos > pick & 4294967295 THEN s.pos - 1 ELSE s.pos END,
-           CASE WHEN s.pos = pick & 4294967295 THEN (pick >> 32)::INT ELSE s.tok END,
-           pick IS NOT NULL
-    FROM state s LEFT JOIN best b ON b.word = s.word
-    WHERE s.live AND s.pos IS DISTINCT FROM (pick & 4294967295) + 1)
-)
-"""
+PIECES_KEPT = 600_000
+LONG_PIECE = 512  # bytes; the work on a row of the matrix grows with the square of its length
+NO_PAIR = np.iinfo(np.int32).max
 
-# The same for long unbroken words: one step contracts every occurrence of the minimum-rank pair
-# (every other one where occurrences overlap), so that the steps don't grow with the word.
-CONTRACT_LONG = """
-WITH RECURSIVE state(word, pos, tok, live) AS (
-    SELECT word, pos, tok, true FROM symbols
-  UNION ALL
-    SELECT word, pos, coalesce(merged, tok), live FROM (
-        SELECT word, pos, tok, best IS NOT NULL AS live,
-               CASE WHEN hit AND (nth - gap) % 2 = 1 THEN best END AS merged,
-               lag(hit AND (nth - gap) % 2 = 1, 1, false)
-                   OVER (PARTITION BY word ORDER BY pos) AS taken
-        FROM (SELECT *, max(CASE WHEN hit THEN 0 ELSE nth END)
-                            OVER (PARTITION BY word ORDER BY pos) AS gap
-              FROM (SELECT p.word, p.pos, p.tok, p.nth,
-                           min(m.id) OVER (PARTITION BY p.word) AS best,
-                           coalesce(m.id = min(m.id) OVER (PARTITION BY p.word), false) AS hit
-                    FROM (SELECT word, pos, tok,
-                                 row_number() OVER (PARTITION BY word ORDER BY pos) AS nth,
-                                 lead(tok) OVER (PARTITION BY word ORDER BY pos) AS after
-                          FROM state WHERE live) p
-                    LEFT JOIN merges m ON m.a = p.tok AND m.b = p.after))
-    ) WHERE NOT taken
-)
-"""
-
-# The tokens in order, and their bytes joined back in order.
-DECODE = """
-SELECT word, list(tok ORDER BY pos) AS ids, string_agg(hex, '' ORDER BY pos) AS hex
-FROM state JOIN vocabulary ON id = tok WHERE NOT live GROUP BY word
-"""
 
-
-class WordEncoder:
-    """Encodes distinct words in DuckDB and remembers them while the table stays small."""
+class PieceEncoder:
+    """Encodes distinct pieces of text and remembers them while the table stays small."""
 
     def __init__(self, rank_file: bytes):
-        import duckdb
-        ranks = {base64.b64decode(token): int(rank)
-                 for token, rank in (line.split() for line in rank_file.splitlines() if line)}
-        self.byte_ids = np.array([ranks[bytes([b])] for b in range(256)], np.int32)
-        left, right, made = zip(*[
-            (ranks[token[:i]], ranks[token[i:]], rank) for token, rank in ranks.items()
-            for i in range(1, len(token)) if token[:i] in ranks and token[i:] in ranks])
-        self.db = duckdb.connect()
-        self.db.execute("SET threads = 1")
-        self.db.execute("SET memory_limit = '250MB'")
-        self._table("merges", a=np.int32(left), b=np.int32(right), id=np.int32(made))
-        self._table("vocabulary", id=np.int32(list(ranks.values())), hex=[t.hex() for t in ranks])
+        self.ranks = ranks = {base64.b64decode(token): int(rank)
+                              for token, rank in (line.split() for line in rank_file.splitlines() if line)}
         self.split = regex.compile(SPLIT)
-        self.tokens = {}  # pieces that are a token themselves
+        vocabulary = [b""] * (max(ranks.values()) + 1)
         for token, rank in ranks.items():
-            try:
-                self.tokens[token.decode()] = np.array([rank], "<i4").tobytes(), token
-            except UnicodeDecodeError:  # a part of a character is no piece
-                pass
+            vocabulary[rank] = token
+        self.vocabulary = pa.array(vocabulary, pa.large_binary())
+        pairs = sorted((ranks[token[:i]] * len(vocabulary) + ranks[token[i:]], rank)
+                       for token, rank in ranks.items() for i in range(1, len(token))
+                       if token[:i] in ranks and token[i:] in ranks)
+        pairs.append((np.iinfo(np.int64).max, NO_PAIR))
+        self.pairs, self.made = np.array(pairs, np.int64).T.copy()
+        self.byte_ids = np.array([ranks[bytes([b])] for b in range(256)], np.int32)
+        self.byte_pairs = self.merged(self.byte_ids[:, None], self.byte_ids)
         self.ids: dict[str, bytes] = {}
-        self.decoded: dict[str, bytes] = {}
-        self.older: tuple[dict, dict] = {}, {}
-
-    def _table(self, name: str, **columns) -> None:
-        self.db.register("given", pa.table(columns))
-        self.db.execute(f"CREATE TABLE {name} AS SELECT * FROM given")
-        self.db.unregister("given")
-
-    def encode(self, pieces: list[str]) -> dict[str, tuple[bytes, bytes]]:
-        """Per piece: its token ids (as int32 bytes) and the bytes those ids decode to."""
-        coded = {p: self.tokens[p] for p in pieces if p in self.tokens}
-        pieces = [p for p in pieces if p not in coded]
-        short = [p for p in pieces if len(p) <= LONG_WORD]
-        parts = [(CONTRACT, short[i:i + WORDS_PER_QUERY]) for i in range(0, len(short), WORDS_PER_QUERY)]
-        parts += [(CONTRACT_LONG, [p]) for p in pieces if len(p) > LONG_WORD]
-        for contract, part in parts:
-            raw = [p.encode() for p in part]
-            length = np.array([len(r) for r in raw])
-            flat = np.frombuffer(b"".join(raw), np.uint8)
-            begin = np.repeat(np.cumsum(length) - length, length)
-            self.db.register("symbols", pa.table({
-                "word": np.repeat(np.arange(len(part), dtype=np.int32), length),
-                "pos": (np.arange(len(flat)) - begin).astype(np.int32),
-                "tok": self.byte_ids[flat]}))
-            found = self.db.sql(contract + DECODE).to_arrow_table()
-            self.db.unregister("symbols")
-            ids, text = found["ids"].combine_chunks(), found["hex"].combine_chunks().cast(pa.large_string())
-            values = ids.values.to_numpy().astype("<i4").tobytes()
-            ends = (ids.offsets.to_numpy() * 4).tolist()
-            raw, marks = utf8_bytes(text)
-            raw, marks = bytes.fromhex(raw.tobytes().decode()), (marks // 2).tolist()
-            for i, word in enumerate(found["word"].to_pylist()):
-                coded[part[word]] = values[ends[i]:ends[i + 1]], raw[marks[i]:marks[i + 1]]
-        return coded
-
-    def learn(self, words: set[str]) -> None:
-        """Encode words and keep them, each read with a space before it unless it starts a text."""
-        single, several = [], {}
-        for word in words:
-            if word.isascii() and word.isalpha():
-                single.append(word)
+
+    def merged(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """The token that neighbours merge to, which is also the rank of their pair, or NO_PAIR."""
+        pair = left.astype(np.int64) * len(self.vocabulary) + right
+        place = np.searchsorted(self.pairs, pair)
+        return np.where(self.pairs[place] == pair, self.made[place], NO_PAIR).astype(np.int32)
+
+    def learn(self, pieces: set[str]) -> None:
+        """Encode pieces and keep their token ids (as int32 bytes)."""
+        by_length = defaultdict(list)
+        for piece in pieces:
+            raw = piece.encode()
+            if raw in self.ranks:
+                self.ids[piece] = np.array([self.ranks[raw]], "<i4").tobytes()
+            elif len(raw) > LONG_PIECE:
+                self.ids[piece] = self.encode_long(raw)
             else:
-                several[word] = self.split.findall(word[1:] if word[0] == "\n" else " " + word)
-        pieces = {" " + word for word in single}
-        pieces.update(*several.values())
-        coded = self.encode(list(pieces))
-        for word in single:
-            self.ids[word], self.decoded[word] = coded[" " + word]
-        for word, found in several.items():
-            self.ids[word] = b"".join([coded[piece][0] for piece in found])
-            self.decoded[word] = b"".join([coded[piece][1] for piece in found])
-
-    def texts(self, texts: list[str]) -> list[tuple[bytes, bytes]]:
-        """Per text: its token ids (as int32 bytes) and the bytes those ids decode to."""
-        cut = []
-        for text in texts:
-            words = _CUT.split(text) if _GAPS.search(text) else text.split(" ")
-            words[0] = "\n" + words[0]  # no other word begins with white space
-            cut.append(words)
-        words = set().union(*cut)
-        new = words.difference(self.ids)
-        if len(self.ids) + len(new) > WORDS_KEPT // 2:
-            # Words that come up again are taken over from the older half; the others are forgotten.
-            self.older, self.ids, self.decoded, new = (self.ids, self.decoded), {}, {}, words
-        known = new.intersection(self.older[0])
-        for word in known:
-            self.ids[word], self.decoded[word] = self.older[0][word], self.older[1][word]
-        self.learn(new - known)
-        ids, decoded = self.ids.__getitem__, self.decoded.__getitem__
-        return [(b"".join(map(ids, words)), b"".join(map(decoded, words))) for words in cut]
-
-
-_encoders: dict[int, WordEncoder] = {}  # one per Python worker, reused by its later tasks
+                by_length[len(raw)].append(piece)
+        width = max(by_length, default=1)
+        names = np.empty(0, object)
+        tokens, ranks = np.empty((0, width), np.int32), np.empty((0, width - 1), np.int32)
+        for width in range(width, 1, -1):  # a piece of one token was found among the tokens
+            if width in by_length:
+                raw = np.frombuffer("".join(by_length[width]).encode(), np.uint8).reshape(-1, width)
+                names = np.concatenate([names, np.array(by_length[width], object)])
+                tokens = np.concatenate([tokens, self.byte_ids[raw]])
+                ranks = np.concatenate([ranks, self.byte_pairs[raw[:, :-1], raw[:, 1:]]])
+            at = ranks.argmin(axis=1)
+            best = ranks[np.arange(len(at)), at]
+            done, more = best == NO_PAIR, best != NO_PAIR
+            self.ids.update(zip(names[done], tokens[done].astype("<i4").view(f"V{4 * width}").ravel().tolist()))
+            names, tokens, ranks, at, best = names[more], tokens[more], ranks[more], at[more], best[more]
+            row = np.arange(len(at))
+            tokens[row, at] = best
+            tokens = tokens[np.arange(width) != at[:, None] + 1].reshape(len(at), width - 1)
+            ranks = ranks[np.arange(width - 1) != at[:, None]].reshape(len(at), width - 2)
+            for changed, first in ((at > 0, at - 1), (at < width - 2, at)):  # the pairs around the new token
+                i, j = row[changed], first[changed]
+                ranks[i, j] = self.merged(tokens[i, j], tokens[i, j + 1])
+
+    def encode_long(self, raw: bytes) -> bytes:
+        """The same for one long piece: its pairs wait in a heap, by rank and place."""
+        size = len(raw)
+        before, after = np.arange(-1, size).tolist(), np.arange(1, size + 2).tolist()
+
+        def waiting(start: int) -> int | None:
+            middle = after[start]
+            rank = self.ranks.get(raw[start:after[middle]]) if middle < size else None
+            return None if rank is None else (rank << 40) + start
+
+        heap = [pair for pair in map(waiting, range(size)) if pair is not None]
+        heapify(heap)
+        while heap:
+            pair = heappop(heap)
+            start = pair & (1 << 40) - 1
+            if after[start] and waiting(start) == pair:  # else one of its tokens has merged since
+                middle = after[start]
+                after[start], after[middle] = after[middle], 0
+                before[after[start]] = start
+                for changed in (before[start], start):
+                    if changed >= 0 and (pair := waiting(changed)) is not None:
+                        heappush(heap, pair)
+        ids, start = [], 0
+        while start < size:
+            ids.append(self.ranks[raw[start:after[start]]])
+            start = after[start]
+        return np.array(ids, "<i4").tobytes()
+
+    def encode(self, texts: list[str]) -> pa.ListArray:
+        """The token ids of every text."""
+        cut = [self.split.findall(text) for text in texts]
+        pieces = set().union(*cut)
+        if len(self.ids) + len(pieces) > PIECES_KEPT:
+            self.ids = {piece: self.ids[piece] for piece in pieces if piece in self.ids}
+        self.learn(pieces.difference(self.ids))
+        coded = [b"".join(map(self.ids.__getitem__, found)) for found in cut]
+        ends = np.cumsum([0] + [len(ids) // 4 for ids in coded]).astype(np.int32)
+        return pa.ListArray.from_arrays(pa.array(ends), pa.array(np.frombuffer(b"".join(coded), "<i4")))
+
+    def decode(self, ids: pa.ListArray) -> pa.Array:
+        """The bytes that each list of token ids stands for."""
+        tokens = self.vocabulary.take(ids.values)
+        marks = np.frombuffer(tokens.buffers()[1], np.int64)[ids.offsets.to_numpy()]
+        return pa.Array.from_buffers(
+            pa.large_binary(), len(ids), [None, pa.py_buffer(marks), tokens.buffers()[2]]).cast(pa.binary())
+
+
+_encoders: dict[int, PieceEncoder] = {}  # one per Python worker, reused by its later tasks
 
 
 def encode_texts(docs: DataFrame, rank_file: str | None = None) -> DataFrame:
@@ -203,15 +160,10 @@ def encode_texts(docs: DataFrame, rank_file: str | None = None) -> DataFrame:
             key = hash(ranks.value)
             if key not in _encoders:
                 _encoders.clear()
-                _encoders[key] = WordEncoder(ranks.value)
-            coded = _encoders[key].texts(block.column("text").to_pylist())
-            ends = np.cumsum([0] + [len(ids) // 4 for ids, _ in coded]).astype(np.int32)
-            values = pa.Array.from_buffers(pa.int32(), int(ends[-1]),
-                                           [None, pa.py_buffer(b"".join([ids for ids, _ in coded]))])
-            yield pa.RecordBatch.from_arrays(
-                [block.column("doc_id"), pa.ListArray.from_arrays(pa.array(ends), values),
-                 pa.array([text for _, text in coded], pa.binary())],
-                names=["doc_id", "token_ids", "decoded"])
+                _encoders[key] = PieceEncoder(ranks.value)
+            ids = _encoders[key].encode(block.column("text").to_pylist())
+            yield pa.RecordBatch.from_arrays([block.column("doc_id"), ids, _encoders[key].decode(ids)],
+                                             names=["doc_id", "token_ids", "decoded"])
 
     kind = docs.schema["doc_id"].dataType.simpleString()
     return texts_of(docs).mapInArrow(encode, f"doc_id {kind}, token_ids array<int>, decoded binary")
