@@ -28,8 +28,8 @@ from ledgerflow.llm.blocks import blocks_of, file_bytes, texts_of
 # signs with one leading space, then white space.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-BLOCK_BYTES = 4_000_000
-PIECES_KEPT = 600_000
+BLOCK_BYTES = 1_000_000
+PIECES_KEPT = 300_000
 LONG_PIECE = 512  # bytes; the work on a row of the matrix grows with the square of its length
 NO_PAIR = np.iinfo(np.int32).max
 
